@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,11 +26,32 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/rivulet/{name}-{uuid.uuid4().hex}"
 
 
-def drain(*queries: StreamingQuery) -> None:
-    """Process everything available to each query, then stop it.
+def run_available(*writers: DataStreamWriter) -> None:
+    """Start each writer with ``availableNow``: process what the source holds now, then stop.
 
-    Errors of the query are raised here, after it has been stopped.
+    The queries run concurrently; any query error is raised once all have ended.
     """
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    wait(*queries)
+
+
+def wait(*queries: StreamingQuery) -> None:
+    """Wait for queries to end (stopping the rest if one fails) and raise the first error."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        err = q.exception()
+        if err is not None:
+            raise err
+
+
+def drain(*queries: StreamingQuery) -> None:
+    """Process everything now available to each running query, then stop it."""
     try:
         for q in queries:
             q.processAllAvailable()

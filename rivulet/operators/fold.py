@@ -48,13 +48,17 @@ def keep_last_timestamp_and_max(acc: Reading, new: Reading) -> Reading:
     return {"id": acc["id"], "timestamp": new["timestamp"], "temperature": t}
 
 
-# Columns handed to Python.  Arrow turns null longs into float NaN and null
-# doubles into NaN, so nulls travel as explicit flags (tsn, tn) next to
-# null-free values; that keeps NaN, null and exact 64-bit values apart.
-_ROW = "o bigint, kn boolean, kv string, id string, tsn boolean, ts bigint, tn boolean, t double"
-_ROW_NAMES = ["o", "kn", "kv", "id", "tsn", "ts", "tn", "t"]
+# Columns handed to Python.  Arrow turns null longs into float NaN, and
+# pandas NaN turns into null on the way back, so nulls and NaN travel as
+# explicit flags (tsn, tn, tnan) next to null-free values; that keeps NaN,
+# null and exact 64-bit values apart in both directions.
+_ROW = "o bigint, kn boolean, kv string, id string, tsn boolean, ts bigint, tn boolean, tnan boolean, t double"
+_ROW_NAMES = ["o", "kn", "kv", "id", "tsn", "ts", "tn", "tnan", "t"]
 _BUCKETED = _ROW + ", b bigint"
-_PREFIX = "kv string, kn boolean, b bigint, has_p boolean, p_id string, p_tsn boolean, p_ts bigint, p_tn boolean, p_t double"
+_PREFIX = (
+    "kv string, kn boolean, b bigint, has_p boolean, p_id string, p_tsn boolean, p_ts bigint, "
+    "p_tn boolean, p_tnan boolean, p_t double"
+)
 
 
 def _to_python(df: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -66,7 +70,8 @@ def _to_python(df: DataFrame, key: str, order_by: str) -> DataFrame:
         F.isnull("timestamp").alias("tsn"),
         F.coalesce(F.col("timestamp"), F.lit(0)).cast("bigint").alias("ts"),
         F.isnull("temperature").alias("tn"),
-        F.col("temperature").cast("double").alias("t"),
+        F.coalesce(F.isnan("temperature"), F.lit(False)).alias("tnan"),
+        F.when(F.isnan("temperature"), F.lit(0.0)).otherwise(F.col("temperature")).cast("double").alias("t"),
     )
 
 
@@ -75,17 +80,23 @@ def _from_python(df: DataFrame, order_by: str) -> DataFrame:
         F.col("o").alias(order_by),
         F.col("id"),
         F.when(~F.col("tsn"), F.col("ts")).alias("timestamp"),
-        F.when(~F.col("tn"), F.col("t")).alias("temperature"),
+        F.when(F.col("tn"), F.lit(None).cast("double"))
+        .when(F.col("tnan"), F.lit(float("nan")))
+        .otherwise(F.col("t"))
+        .alias("temperature"),
     )
 
 
-def _reading(id_, tsn, ts, tn, t) -> Reading:
-    return {"id": id_, "timestamp": None if tsn else int(ts), "temperature": None if tn else float(t)}
+def _reading(id_, tsn, ts, tn, tnan, t) -> Reading:
+    temp = None if tn else (math.nan if tnan else float(t))
+    return {"id": id_, "timestamp": None if tsn else int(ts), "temperature": temp}
 
 
 def _flat(acc: Reading) -> tuple:
     ts, t = acc["timestamp"], acc["temperature"]
-    return (acc["id"], ts is None, 0 if ts is None else int(ts), t is None, math.nan if t is None else float(t))
+    nan = t is not None and math.isnan(t)
+    plain = 0.0 if t is None or nan else float(t)
+    return (acc["id"], ts is None, 0 if ts is None else int(ts), t is None, nan, plain)
 
 
 def _fold_runs(fn: Combine, with_bucket: bool):
@@ -99,7 +110,7 @@ def _fold_runs(fn: Combine, with_bucket: bool):
             out = []
             for r in pdf.itertuples(index=False):
                 g = (r.kv, r.kn, r.b) if with_bucket else (r.kv, r.kn)
-                new = _reading(r.id, r.tsn, r.ts, r.tn, r.t)
+                new = _reading(r.id, r.tsn, r.ts, r.tn, r.tnan, r.t)
                 acc = new if g != current else fn(acc, new)
                 current = g
                 row = (r.o, r.kn, r.kv, *_flat(acc))
@@ -111,7 +122,7 @@ def _fold_runs(fn: Combine, with_bucket: bool):
 
 def _exclusive_prefix(fn: Combine):
     """Per key, in bucket order: the fold of all earlier bucket totals (none for the first)."""
-    names = ["kv", "kn", "b", "has_p", "p_id", "p_tsn", "p_ts", "p_tn", "p_t"]
+    names = ["kv", "kn", "b", "has_p", "p_id", "p_tsn", "p_ts", "p_tn", "p_tnan", "p_t"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -119,10 +130,10 @@ def _exclusive_prefix(fn: Combine):
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                total = _reading(r.id, r.tsn, r.ts, r.tn, r.t)
+                total = _reading(r.id, r.tsn, r.ts, r.tn, r.tnan, r.t)
                 if (r.kv, r.kn) != current:
                     current = (r.kv, r.kn)
-                    out.append((r.kv, r.kn, r.b, False, None, True, 0, True, math.nan))
+                    out.append((r.kv, r.kn, r.b, False, None, True, 0, True, False, 0.0))
                     acc = total
                 else:
                     out.append((r.kv, r.kn, r.b, True, *_flat(acc)))
@@ -137,9 +148,9 @@ def _apply_prefix(fn: Combine):
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                acc = _reading(r.id, r.tsn, r.ts, r.tn, r.t)
+                acc = _reading(r.id, r.tsn, r.ts, r.tn, r.tnan, r.t)
                 if r.has_p is not None and bool(r.has_p):
-                    acc = fn(_reading(r.p_id, r.p_tsn, r.p_ts, r.p_tn, r.p_t), acc)
+                    acc = fn(_reading(r.p_id, r.p_tsn, r.p_ts, r.p_tn, r.p_tnan, r.p_t), acc)
                 out.append((r.o, r.kn, r.kv, *_flat(acc)))
             yield pd.DataFrame.from_records(out, columns=_ROW_NAMES)
 
@@ -175,7 +186,7 @@ def rolling_fold(
     # 2. each bucket's total is its local accumulator at its last row
     totals = (
         local.groupBy("kv", "kn", "b")
-        .agg(F.max_by(F.struct("id", "tsn", "ts", "tn", "t"), "o").alias("x"))
+        .agg(F.max_by(F.struct("id", "tsn", "ts", "tn", "tnan", "t"), "o").alias("x"))
         .select("kv", "kn", "b", "x.*")
     )
     # 3. exclusive prefix of the totals per key; one row per bucket, not per reading
@@ -188,6 +199,6 @@ def rolling_fold(
     # 4. the emitted accumulator is f(prefix, local)
     cond = (F.col("kv") == F.col("p_kv")) & (F.col("kn") == F.col("p_kn")) & (F.col("b") == F.col("p_b"))
     joined = local.join(prefix, cond, "left").select(
-        *_ROW_NAMES, "has_p", "p_id", "p_tsn", "p_ts", "p_tn", "p_t"
+        *_ROW_NAMES, "has_p", "p_id", "p_tsn", "p_ts", "p_tn", "p_tnan", "p_t"
     )
     return _from_python(joined.mapInPandas(_apply_prefix(fn), _ROW), order_by)

@@ -18,7 +18,7 @@ from rivulet.functions.readings import parse_reading, render_reading
 from rivulet.operators.keyed import latest_max_and_count
 from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
 from rivulet.plans.lines import PARSED_LINES_SQL
-from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, table, table_as_stream
+from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, spread, table, table_as_stream
 from rivulet.sinks.broker import broker_records
 from rivulet.sinks.tables import batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.broker import record_bodies, record_lines, topic_records
@@ -58,19 +58,28 @@ def parsed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _readings(batch: DataFrame) -> DataFrame:
-    return parsed_records(batch).filter("valid").select("partition", "offset", "id", "timestamp", "temperature")
+def _valid(parsed: DataFrame) -> DataFrame:
+    return parsed.filter("valid").select("partition", "offset", "id", "timestamp", "temperature")
 
 
-def _quarantine(batch: DataFrame) -> DataFrame:
-    return parsed_records(batch).filter(~F.col("valid")).select("partition", "offset", F.col("raw").alias("value"))
+def _readings(records: DataFrame) -> DataFrame:
+    return _valid(parsed_records(records))
+
+
+def _quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col("valid")).select("partition", "offset", F.col("raw").alias("value"))
+
+
+def _parsed_batch(batch: DataFrame) -> DataFrame:
+    return parsed_records(spread(batch))
 
 
 def _run_routes(spark: SparkSession, records: DataFrame, name: str, routes: dict) -> dict[str, str]:
+    """Each micro-batch of consumed records is parsed once; every route takes the parsed records."""
     run = new_run_folder(spark, name)
     outputs = {k: (f"{run}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
     writer = consumed(records).writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(
-        batch_outputs_writer(outputs)
+        batch_outputs_writer(outputs, prepare=_parsed_batch)
     )
     run_available(writer)
     return {k: v[0] for k, v in outputs.items()}
@@ -98,7 +107,7 @@ KAFKA_PARSE_READINGS_SQL = f'SELECT "partition", "offset", id, "timestamp", temp
 
 def kafka_parse_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of 'sensor' parsed into a readings table; the rest in a quarantine, exactly once."""
-    out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_parse_readings", {"readings": _readings})
+    out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_parse_readings", {"readings": _valid})
     return read_batch_table(spark, out["readings"])
 
 
@@ -118,7 +127,7 @@ def kafka_reformat_messages_query(spark: SparkSession, data_dir: str) -> DataFra
     """
 
     def publish(batch: DataFrame) -> DataFrame:
-        recs = broker_records(reformatted(_readings(batch)), "value", SINK_TOPIC, keep=("partition", "offset"))
+        recs = broker_records(reformatted(_valid(batch)), "value", SINK_TOPIC, keep=("partition", "offset"))
         return recs
 
     out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_reformat_messages", {"published": publish})
@@ -146,7 +155,7 @@ def kafka_high_temp_alerts_query(spark: SparkSession, data_dir: str, output_topi
     """Readings of 'sensor' marked as warnings (30 and up) or normal, published to ``output_topic``."""
 
     def publish(batch: DataFrame) -> DataFrame:
-        a = alerts(_readings(batch))
+        a = alerts(_valid(batch))
         text = F.concat_ws(",", "id", F.coalesce(F.col("temperature").cast("string"), F.lit("")), "status")
         return broker_records(a, text, output_topic, key="id", keep=("partition", "offset", "id", "temperature", "status"))
 

@@ -26,6 +26,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over all cores when it arrives in fewer partitions than that.
+
+    Parsing and tokenizing cost CPU per row; a table stored as a few large
+    row groups would otherwise be parsed by a few tasks.  Inputs that already
+    have enough partitions (any large table) are left as they are, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_as_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The same table read through a file stream of ``data_dir`` (files matching the table only)."""
     return table_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")

@@ -28,6 +28,7 @@ from rivulet.plans.common import (
     parse_lines,
     quarantined_lines,
     readings_from_lines,
+    spread,
     table,
     table_as_stream,
 )
@@ -170,15 +171,16 @@ Route = Callable[[DataFrame], DataFrame]
 
 
 def _parsed(batch: DataFrame) -> DataFrame:
-    return parse_lines(batch, keep=("line_id", "line"))
+    """Each line of a micro-batch with its parsed fields (computed once per batch)."""
+    return parse_lines(spread(batch), keep=("line_id", "line"))
 
 
-def _good(batch: DataFrame) -> DataFrame:
-    return _parsed(batch).filter("valid").drop("valid", "line")
+def _good(parsed: DataFrame) -> DataFrame:
+    return parsed.filter("valid").drop("valid", "line")
 
 
-def _quarantine(batch: DataFrame) -> DataFrame:
-    return quarantined_lines(batch, keep=("line_id",))
+def _quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col("valid")).select("line_id", "line")
 
 
 def run_line_job(
@@ -186,12 +188,13 @@ def run_line_job(
 ) -> dict[str, str]:
     """Run a stateless job: every route (plus ``quarantine``) written per micro-batch from one read.
 
+    Each micro-batch is parsed once; the routes take the parsed lines.
     Returns the folder of each output.
     """
     run = new_run_folder(spark, name)
     outputs = {k: (f"{run}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
     writer = lines_stream_df.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(
-        batch_outputs_writer(outputs)
+        batch_outputs_writer(outputs, prepare=_parsed)
     )
     run_available(writer)
     return {k: v[0] for k, v in outputs.items()}

@@ -20,29 +20,37 @@ from pyspark.sql import functions as F
 Route = Callable[[DataFrame], DataFrame]
 
 
-def write_batch_outputs(batch: DataFrame, batch_id: int, outputs: Mapping[str, tuple[str, Route]]) -> None:
-    """Write ``route(batch)`` to ``<path>/batch=<batch_id>`` for every ``name: (path, route)``."""
-    batch.persist()
+def write_batch_outputs(
+    batch: DataFrame, batch_id: int, outputs: Mapping[str, tuple[str, Route]], prepare: Route | None = None
+) -> None:
+    """Write ``route(prepare(batch))`` to ``<path>/batch=<batch_id>`` for every ``name: (path, route)``.
+
+    The prepared batch is computed once and kept in memory (spilling to disk)
+    while the outputs are written; if an executor is lost, Spark recomputes
+    the lost blocks from the micro-batch, which the source can replay.
+    """
+    prepared = (prepare(batch) if prepare else batch).persist()
     try:
         for path, route in outputs.values():
-            route(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+            route(prepared).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
     finally:
-        batch.unpersist()
+        prepared.unpersist()
 
 
-def batch_outputs_writer(outputs: Mapping[str, tuple[str, Route]]) -> Callable[[DataFrame, int], None]:
+def batch_outputs_writer(
+    outputs: Mapping[str, tuple[str, Route]], prepare: Route | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for :func:`write_batch_outputs`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_outputs(batch, batch_id, outputs)
+        write_batch_outputs(batch, batch_id, outputs, prepare)
 
     return write
 
 
-def read_batch_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by :func:`write_batch_outputs` to ``path`` (without the batch column)."""
-    reader = spark.read
-    df = reader.parquet(path)
+    df = spark.read.parquet(path)
     cols = [c for c in df.columns if c != "batch"]
     return df.select(*cols)
 

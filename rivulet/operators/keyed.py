@@ -85,7 +85,9 @@ def running_scan(
         local.append(F.max(max_of).over(w_in).alias("__lm"))
         summary.append(F.max(max_of).alias("__m"))
     if first_as:
-        summary.append(F.min_by(F.col(first_of), F.struct(*order)).alias("__f"))
+        # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
+        by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+        summary.append(F.min_by(F.col(first_of), by).alias("__f"))
     rows = d.select("*", *local)
 
     w_prev = Window.partitionBy(*kv, *kn).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)

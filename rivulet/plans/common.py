@@ -40,9 +40,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+#: Files per micro-batch when a landed table is read as a stream.  It bounds a
+#: batch, and so the rows of one hot key that a stateful step sees at once.
+FILES_PER_BATCH = 64
+
+
 def table_as_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The same table read through a file stream of ``data_dir`` (files matching the table only)."""
-    return table_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    return table_stream(
+        spark, data_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:

@@ -48,11 +48,16 @@ def running_scan(
     max_as: str | None = None,
     first_of: str | None = None,
     first_as: str | None = None,
+    sum_of: str | None = None,
+    sum_as: str | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order_by`` order, skew-safely.
 
     ``count_as``: rows of the key up to and including this one.
     ``max_as``: maximum of ``max_of`` so far (nulls skipped, NaN above all).
+    ``sum_as``: sum of ``sum_of`` so far (nulls skipped; null before the first
+    value).  Floating-point sums are grouped by bucket, so they may differ from
+    a row-by-row sum in the last bits.
     ``first_as``: ``first_of`` of the key's first row (null if that is null).
 
     ``order_by`` must be unique within a key.  ``bucket`` must be a
@@ -84,6 +89,9 @@ def running_scan(
     if max_as:
         local.append(F.max(max_of).over(w_in).alias("__lm"))
         summary.append(F.max(max_of).alias("__m"))
+    if sum_as:
+        local.append(F.sum(sum_of).over(w_in).alias("__ls"))
+        summary.append(F.sum(sum_of).alias("__s"))
     if first_as:
         # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
         by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -99,6 +107,8 @@ def running_scan(
         prefix_cols.append(F.max("__m").over(w_prev).alias("__pm"))
     if first_as:
         prefix_cols.append(F.first("__f").over(w_first).alias("__pf"))
+    if sum_as:
+        prefix_cols.append(F.sum("__s").over(w_prev).alias("__ps"))
     prefix = d.groupBy(*group).agg(*summary).select(*prefix_cols)
 
     joined = rows.join(prefix, [F.col(c) == F.col(f"__p{c}") for c in group], "inner")
@@ -109,6 +119,10 @@ def running_scan(
         out.append(F.greatest(F.col("__pm"), F.col("__lm")).alias(max_as))
     if first_as:
         out.append(F.col("__pf").alias(first_as))
+    if sum_as:
+        both_null = F.col("__ps").isNull() & F.col("__ls").isNull()
+        total = F.coalesce(F.col("__ps"), F.lit(0)) + F.coalesce(F.col("__ls"), F.lit(0))
+        out.append(F.when(~both_null, total).alias(sum_as))
     return joined.select(*out)
 
 
@@ -167,6 +181,20 @@ def rolling_reduce(
     return out.select(order_by, key, ts_col, F.col("__max").alias(value))
 
 
+def rolling_sum(
+    readings: DataFrame,
+    key: str = "id",
+    value: str = "temperature",
+    order_by: str = "seq",
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Rolling sum: ``order_by, key, value`` with the key's sum of ``value`` so far, after every row."""
+    out = running_scan(
+        readings.select(order_by, key, value), key, order_by, bucket_rows=bucket_rows, sum_of=value, sum_as="__sum"
+    )
+    return out.select(order_by, key, F.col("__sum").alias(value))
+
+
 def latest_max(
     readings: DataFrame, key: str = "id", value: str = "temperature", order_by: str = "seq", ts_col: str = "timestamp"
 ) -> DataFrame:

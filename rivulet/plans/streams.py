@@ -18,7 +18,7 @@ from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, table_as_str
 from rivulet.plans.readings import LATEST_REDUCE_SQL
 from rivulet.sinks.tables import batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.seq_range import seq_range_stream
-from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce
+from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce, stream_rolling_sum
 from rivulet.streaming.run import new_run_folder, run_available
 
 STREAM_LATEST_REDUCE_SQL = LATEST_REDUCE_SQL
@@ -59,6 +59,11 @@ def stream_rolling_reduce_query(spark: SparkSession, data_dir: str) -> DataFrame
     return _rolling(spark, data_dir, "stream_rolling_reduce", stream_rolling_reduce)
 
 
+def stream_rolling_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every streamed reading, its sensor's sum of temperatures so far (nulls skipped)."""
+    return _rolling(spark, data_dir, "stream_rolling_sum", stream_rolling_sum)
+
+
 def latest_reduce_upserts(readings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """A writer upserting, per micro-batch, the sensors it touched: last-arrived timestamp and maximum."""
     return (

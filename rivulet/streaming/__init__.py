@@ -4,6 +4,7 @@ from rivulet.streaming.rolling import (
     stream_rolling_count,
     stream_rolling_max,
     stream_rolling_reduce,
+    stream_rolling_sum,
     stream_running_word_count,
 )
 from rivulet.streaming.run import checkpoint_root, drain, new_run_folder
@@ -15,5 +16,6 @@ __all__ = [
     "stream_rolling_count",
     "stream_rolling_max",
     "stream_rolling_reduce",
+    "stream_rolling_sum",
     "stream_running_word_count",
 ]

@@ -132,3 +132,27 @@ def test_custom_combine_function(spark):
     df = spark.createDataFrame(sensor_rows(), READINGS_SCHEMA)
     got = by_seq(rolling_fold(df, keep_first_and_sum))
     assert got[4].timestamp == 1547718201 and abs(got[4].temperature - (15.4 + 65.4 + 55.4)) < 1e-9
+
+
+def close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return a == b or abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+
+
+@pytest.mark.parametrize("bucket", [1, 4, 1 << 20])
+def test_rolling_sum_equals_python_sum(spark, bucket):
+    from rivulet.operators.keyed import rolling_sum
+
+    rows = random_rows(3, 150, 4) + [(10**6, "inf", 1, math.inf), (10**6 + 1, "inf", 2, -math.inf)]
+    df = spark.createDataFrame(rows, READINGS_SCHEMA)
+    got = by_seq(rolling_sum(df, bucket_rows=bucket))
+    totals = {}
+    for seq, ident, _ts, t in sorted(rows):
+        if t is not None:
+            totals[ident] = t if totals.get(ident) is None else totals[ident] + t
+        else:
+            totals.setdefault(ident, None)
+        assert close(got[seq].temperature, totals[ident]), (seq, got[seq].temperature, totals[ident])

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from fixtures import READINGS_SCHEMA
 from helpers import bag
-from rivulet.operators.keyed import rolling_count, rolling_max, rolling_reduce
+from rivulet.operators.keyed import rolling_count, rolling_max, rolling_reduce, rolling_sum
 from rivulet.operators.text import tokenize, word_count
 from rivulet.plans.streams import append_to_files, latest_reduce_upserts, split_to_tables
 from rivulet.plans.words import running_word_count_stream, stream_word_totals
 from rivulet.sinks.tables import read_batch_table, read_upserted
 from rivulet.sources.files import table_stream
 from rivulet.sources.seq_range import seq_range_stream
-from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce
+from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce, stream_rolling_sum
 from rivulet.streaming.run import run_available
 
 # Made-up readings for the tests: a hot key, null and NaN temperatures, null ids and timestamps.
@@ -38,7 +38,7 @@ def test_rolling_stream_equals_batch_across_batches_and_restart(spark, scratch):
     land(spark, landing, ROWS[20:35], "f2")
     batch = spark.createDataFrame(ROWS, READINGS_SCHEMA)
     ops = {"count": (stream_rolling_count, rolling_count), "max": (stream_rolling_max, rolling_max),
-           "reduce": (stream_rolling_reduce, rolling_reduce)}
+           "reduce": (stream_rolling_reduce, rolling_reduce), "sum": (stream_rolling_sum, rolling_sum)}
 
     def run():
         for name, (stream_op, _) in ops.items():
@@ -51,6 +51,16 @@ def test_rolling_stream_equals_batch_across_batches_and_restart(spark, scratch):
     for name, (_, batch_op) in ops.items():
         got = spark.read.parquet(f"{scratch}/{name}")
         want = batch_op(batch)
+        if name == "sum":  # sums grouped differently may differ in the last bits
+            g = {r.seq: r.temperature for r in got.collect()}
+            w = {r.seq: r.temperature for r in want.collect()}
+            assert g.keys() == w.keys()
+            assert all(
+                (g[k] is None and w[k] is None)
+                or (g[k] is not None and w[k] is not None and (g[k] == w[k] or abs(g[k] - w[k]) < 1e-9 or (g[k] != g[k] and w[k] != w[k])))
+                for k in g
+            )
+            continue
         assert bag(got.select(*want.columns).collect()) == bag(want.collect()), name
 
 

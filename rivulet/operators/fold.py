@@ -13,7 +13,9 @@ carried from one Arrow batch to the next, so no key is ever materialised:
 * ``associative=True`` (``f(f(a, b), c) == f(a, f(b, c))``): fold each
   ``(key, bucket)`` range locally in parallel, fold the bucket totals per
   key into exclusive prefixes, then emit ``f(prefix, local)``.  Every task's
-  share is bounded by the bucket size, so hot keys split across tasks.
+  share is bounded by the bucket size, so hot keys split across tasks.  The
+  local folds are checkpointed (``spark.checkpoint.dir``) and run once; the
+  call itself runs that first pass.
 """
 
 from __future__ import annotations
@@ -176,13 +178,17 @@ def rolling_fold(
         )
         return _from_python(folded, order_by)
 
-    # 1. local folds inside each (key, bucket) range, in parallel
-    local = (
+    # 1. local folds inside each (key, bucket) range, in parallel; materialised
+    #    once in the checkpoint folder, since steps 2 and 4 both read them
+    folded = (
         d.withColumn("b", F.floor(F.col("o") / F.lit(bucket_rows)).cast("bigint"))
         .repartition(parts, "kv", "kn", "b")
         .sortWithinPartitions("kv", "kn", "b", "o")
         .mapInPandas(_fold_runs(fn, with_bucket=True), _BUCKETED)
+        .persist()
     )
+    local = folded.checkpoint(eager=True)  # the write reads the cache instead of folding again
+    folded.unpersist()
     # 2. each bucket's total is its local accumulator at its last row
     totals = (
         local.groupBy("kv", "kn", "b")

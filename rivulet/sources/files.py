@@ -2,9 +2,11 @@
 
 ``read_text_folder`` gives each line its file and 1-based line number at the
 scan, without ever putting a whole file in one row or one task: every file
-split numbers its own lines, a tiny per-split table turns split sizes into
-line offsets, and the offsets are joined back (Spark broadcasts that table
-when adaptive execution measures it small).
+split numbers its own lines, a per-split table (one row per split, about
+800,000 rows for 100 TB in 128 MB splits) turns split sizes into line
+offsets, and the offsets are joined back.  The split table is cached and
+counted first; it is broadcast only below ``MAX_BROADCAST_SPLITS`` rows,
+otherwise joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ def _relative_name(path_col, folder: str):
     return F.substring_index(path_col, base, -1)
 
 
+#: Largest per-split offset table sent to every task (rows of four small columns, about 60 MB).
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def read_text_folder(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
     """``file_name, line_no, line`` for every line of every file under ``folder``.
 
@@ -48,7 +54,9 @@ def read_text_folder(spark: SparkSession, folder: str, line_sep: str = "\n") ->
         F.col("block").alias("s_block"),
         "first_rid",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lines_before"),
-    )
+    ).persist()
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     joined = raw.join(offsets, (F.col("path") == F.col("s_path")) & (F.col("block") == F.col("s_block")))
     return joined.select(
         _relative_name(F.col("path"), folder).alias("file_name"),

@@ -1,6 +1,6 @@
-"""Small inputs from the project's own sample files (word-count text and eight sensor readings)."""
+"""Small made-up inputs: five lines of text (11 words, 'hello' four times) and eight sensor readings."""
 
-HELLO_LINES = ["hello world", "hello flink", "hello jimmy", "hello qiming", "who are you"]
+HELLO_LINES = ["hello world", "hello river", "hello stone", "hello meadow", "who are you"]
 
 SENSOR_LINES = [
     "sensor_1,1547718199,35.8",

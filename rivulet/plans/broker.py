@@ -102,7 +102,9 @@ def kafka_source_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- parse with quarantine ------------------------------------------------------------------
 
 
-KAFKA_PARSE_READINGS_SQL = f'SELECT "partition", "offset", id, "timestamp", temperature FROM {PARSED_BODIES_SQL} WHERE valid'
+KAFKA_PARSE_READINGS_SQL = (
+    f'SELECT "partition", "offset", id, "timestamp", temperature FROM {PARSED_BODIES_SQL} WHERE valid'
+)
 
 
 def kafka_parse_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,8 @@ def kafka_high_temp_alerts_query(spark: SparkSession, data_dir: str, output_topi
     def publish(batch: DataFrame) -> DataFrame:
         a = alerts(_valid(batch))
         text = F.concat_ws(",", "id", F.coalesce(F.col("temperature").cast("string"), F.lit("")), "status")
-        return broker_records(a, text, output_topic, key="id", keep=("partition", "offset", "id", "temperature", "status"))
+        keep = ("partition", "offset", "id", "temperature", "status")
+        return broker_records(a, text, output_topic, key="id", keep=keep)
 
     out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_high_temp_alerts", {"published": publish})
     return read_batch_table(spark, out["published"]).select("partition", "offset", "id", "temperature", "status")

@@ -134,7 +134,8 @@ def base_transforms(lines_df: DataFrame, prefix: str = "sensor_1") -> DataFrame:
     its length, its fields and (if it matches) itself.
     """
     line = F.col("line")
-    mapped = F.array(F.struct(F.lit("map").alias("label"), F.lit(0).alias("idx"), utf16_length(line).cast("string").alias("value")))
+    length = utf16_length(line).cast("string")
+    mapped = F.array(F.struct(F.lit("map").alias("label"), F.lit(0).alias("idx"), length.alias("value")))
     fields = F.transform(
         split_fields(line), lambda v, i: F.struct(F.lit("flatmap").alias("label"), i.alias("idx"), v.alias("value"))
     )
@@ -235,7 +236,8 @@ def split_side_outputs_job_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 CONNECT_WARNINGS_SQL = f"""
-SELECT line_id, id, temperature, 'high temp warning' AS status FROM {_VALID} WHERE temperature >= 30 OR isnan(temperature)
+SELECT line_id, id, temperature, 'high temp warning' AS status FROM {_VALID}
+WHERE temperature >= 30 OR isnan(temperature)
 UNION ALL
 SELECT line_id, id, NULL::DOUBLE, 'normal' FROM {_VALID} WHERE temperature < 30
 """

@@ -9,7 +9,6 @@ DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.functions.readings import render_reading
 from rivulet.operators.fold import keep_last_timestamp_and_max, rolling_fold

@@ -18,7 +18,12 @@ from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, table_as_str
 from rivulet.plans.readings import LATEST_REDUCE_SQL
 from rivulet.sinks.tables import batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.seq_range import seq_range_stream
-from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce, stream_rolling_sum
+from rivulet.streaming.rolling import (
+    stream_rolling_count,
+    stream_rolling_max,
+    stream_rolling_reduce,
+    stream_rolling_sum,
+)
 from rivulet.streaming.run import new_run_folder, run_available
 
 STREAM_LATEST_REDUCE_SQL = LATEST_REDUCE_SQL

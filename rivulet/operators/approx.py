@@ -1,9 +1,10 @@
 """Estimates over token streams.
 
 ``distinct_words`` uses HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size sketch (about 48 KB at 0.5% relative standard deviation)
+keeps a fixed-size sketch (2^15 registers, about 24 KB, at the default
+``rsd=0.007``: a standard error near 0.6%, so a 2% bound holds at 3.5 sigma)
 and only sketches are shuffled, so it costs one scan whatever the
-vocabulary.  ``top_words`` counts exactly with map-side partial counts and
+vocabulary.  Halving ``rsd`` quadruples the registers and the merge cost.  ``top_words`` counts exactly with map-side partial counts and
 takes the top rows with a distributed top-k (each task keeps its best ``k``),
 so its counts carry no error at all.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.text import word_count
 
 
-def distinct_words(tokens: DataFrame, word_col: str = "word", rsd: float = 0.005) -> DataFrame:
+def distinct_words(tokens: DataFrame, word_col: str = "word", rsd: float = 0.007) -> DataFrame:
     """One row, ``distinct_words double``: estimated number of distinct words."""
     return tokens.agg(F.approx_count_distinct(word_col, rsd=rsd).cast("double").alias("distinct_words"))
 

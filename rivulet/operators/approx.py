@@ -4,9 +4,11 @@
 keeps a fixed-size sketch (2^15 registers, about 24 KB, at the default
 ``rsd=0.007``: a standard error near 0.6%, so a 2% bound holds at 3.5 sigma)
 and only sketches are shuffled, so it costs one scan whatever the
-vocabulary.  Halving ``rsd`` quadruples the registers and the merge cost.  ``top_words`` counts exactly with map-side partial counts and
-takes the top rows with a distributed top-k (each task keeps its best ``k``),
-so its counts carry no error at all.
+vocabulary.  Halving ``rsd`` quadruples the registers and the merge cost.
+
+``top_words`` counts exactly with map-side partial counts and takes the top
+rows with a distributed top-k (each task keeps its best ``k``), so its
+counts carry no error at all.
 """
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Estimates over token streams.
 
-``distinct_words`` uses HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size sketch (2^15 registers, about 24 KB, at the default
-``rsd=0.007``: a standard error near 0.6%, so a 2% bound holds at 3.5 sigma)
-and only sketches are shuffled, so it costs one scan whatever the
-vocabulary.  Halving ``rsd`` quadruples the registers and the merge cost.
+``distinct_words`` uses a HyperLogLog sketch (``hll_sketch_agg``): each task
+keeps one compact sketch of 2^``lg_k`` registers (64 KB at the default
+``lg_k=16``, a relative standard error near 0.4%, so a 2% bound holds at
+about 5 sigma) and only sketches are shuffled and merged, so it costs one
+scan whatever the vocabulary.  The sketch is an object aggregate, several
+times faster here than ``approx_count_distinct`` at the same precision.
 
 ``top_words`` counts exactly with map-side partial counts and takes the top
 rows with a distributed top-k (each task keeps its best ``k``), so its
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.text import word_count
 
 
-def distinct_words(tokens: DataFrame, word_col: str = "word", rsd: float = 0.007) -> DataFrame:
+def distinct_words(tokens: DataFrame, word_col: str = "word", lg_k: int = 16) -> DataFrame:
     """One row, ``distinct_words double``: estimated number of distinct words."""
-    return tokens.agg(F.approx_count_distinct(word_col, rsd=rsd).cast("double").alias("distinct_words"))
+    sketch = F.hll_sketch_agg(word_col, lg_k)
+    return tokens.agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words"))
 
 
 def top_words(tokens: DataFrame, k: int = 100, word_col: str = "word") -> DataFrame:

@@ -5,20 +5,23 @@ aggregate so far.  A plain ``Window.partitionBy(key)`` would put a whole key
 in one task, and one sensor may carry a third of all readings.  So the
 running scan is split:
 
-1. rows are cut into ``(key, bucket)`` groups, where the bucket is a range
-   of the order column; a running window inside each group is bounded by the
-   bucket size, whatever the key's skew;
-2. a ``groupBy(key, bucket)`` summary (partial aggregation before its
-   shuffle) gives each bucket's count, maximum and first value;
-3. an exclusive running window over a key's bucket summaries gives what came
-   before each bucket; that table has one row per bucket, not per record;
-4. the prefix is joined back on ``(key, bucket)``.  The rows are already
-   hash-partitioned on exactly those columns by step 1, so only the small
-   prefix table moves.
-
-Counts and maxima combine across buckets, so results equal the plain window.
-Latest-state aggregates are native ``groupBy`` aggregations with map-side
-partial aggregation.
+1. a per-key row count (partial aggregation, one row per key) finds the hot
+   keys, those with more rows than ``bucket_rows``; there are at most
+   ``rows / bucket_rows`` of them, and adaptive execution broadcasts that
+   list when it measures it small;
+2. a hot key's rows are cut into buckets, ranges of the order column, so
+   each ``(key, bucket)`` window holds at most ``bucket_rows`` rows; a cold
+   key stays whole, and is within that bound by definition;
+3. for hot keys only, a ``groupBy(key, bucket)`` summary and an exclusive
+   running window over each key's buckets give what came before each
+   bucket: one row per hot bucket, not per record;
+4. that prefix is joined back on ``(key, bucket)``; the rows are already
+   hash-partitioned on exactly those columns by step 2's window, so only
+   the small prefix table moves.  Cold keys need no prefix.
+
+Counts, sums and maxima combine across buckets, so results equal the plain
+window (double sums up to rounding).  Latest-state aggregates are native
+``groupBy`` aggregations with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of one key per bucket of the order column (bounds any task's window).
+#: Most rows of one key in one window task; keys with more are split by order ranges.
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 
@@ -55,31 +58,43 @@ def running_scan(
 
     ``count_as``: rows of the key up to and including this one.
     ``max_as``: maximum of ``max_of`` so far (nulls skipped, NaN above all).
-    ``sum_as``: sum of ``sum_of`` so far (nulls skipped; null before the first
-    value).  Floating-point sums are grouped by bucket, so they may differ from
-    a row-by-row sum in the last bits.
     ``first_as``: ``first_of`` of the key's first row (null if that is null).
+    ``sum_as``: sum of ``sum_of`` so far (nulls skipped; null before the first
+    value).  Floating-point sums of hot keys are grouped by bucket, so they
+    may differ from a row-by-row sum in the last bits.
 
     ``order_by`` must be unique within a key.  ``bucket`` must be a
-    non-decreasing function of ``order_by``; by default it is the first order
+    non-decreasing function of ``order_by`` that puts at most
+    ``bucket_rows`` rows of a key together; by default it is the first order
     column divided by ``bucket_rows``.  Null keys form one key.
     """
     keys = _names(key)
     order = _names(order_by)
     if bucket is None:
-        bucket = F.col(order[0]).cast("bigint").__truediv__(F.lit(bucket_rows))
-        bucket = F.floor(bucket)
+        bucket = F.floor(F.col(order[0]).cast("bigint") / F.lit(bucket_rows))
     kv = [f"__kv{i}" for i in range(len(keys))]
     kn = [f"__kn{i}" for i in range(len(keys))]
-    # Non-null stand-ins for the key, so the join below is a plain equi-join
-    # on the very columns the window partitions by (no second shuffle of rows).
-    d = df.select(
+    kcols = [*kv, *kn]
+    # Non-null stand-ins for the key, so every join below is a plain equi-join
+    # on the very columns the window partitions by.
+    base = df.select(
         "*",
         *[F.coalesce(F.col(k), F.lit("")).alias(v) for k, v in zip(keys, kv)],
         *[F.isnull(F.col(k)).alias(n) for k, n in zip(keys, kn)],
-        bucket.alias("__b"),
     )
-    group = [*kv, *kn, "__b"]
+    hot = (
+        base.groupBy(*kcols)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .filter(F.col("__rows") > F.lit(bucket_rows))
+        .select(*[F.col(c).alias(f"__h{c}") for c in kcols], F.lit(True).alias("__hot"))
+    )
+    d = base.join(hot, [F.col(c) == F.col(f"__h{c}") for c in kcols], "left").select(
+        *base.columns,
+        F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot"),
+        F.when(F.col("__hot"), bucket).otherwise(F.lit(0)).cast("bigint").alias("__b"),
+    )
+
+    group = [*kcols, "__b"]
     w_in = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local: list[Column] = []
     summary: list[Column] = []
@@ -93,36 +108,37 @@ def running_scan(
         local.append(F.sum(sum_of).over(w_in).alias("__ls"))
         summary.append(F.sum(sum_of).alias("__s"))
     if first_as:
+        local.append(F.first(first_of).over(w_in).alias("__lf"))
         # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
         by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         summary.append(F.min_by(F.col(first_of), by).alias("__f"))
     rows = d.select("*", *local)
 
-    w_prev = Window.partitionBy(*kv, *kn).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    w_first = Window.partitionBy(*kv, *kn).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix_cols: list[Column] = [F.col(c).alias(f"__p{c}") for c in group]
+    w_prev = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_first = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix_cols: list[Column] = [F.col(c).alias(f"__p{c}") for c in group] + [F.lit(True).alias("__has_p")]
     if count_as:
         prefix_cols.append(F.coalesce(F.sum("__n").over(w_prev), F.lit(0)).alias("__pn"))
     if max_as:
         prefix_cols.append(F.max("__m").over(w_prev).alias("__pm"))
-    if first_as:
-        prefix_cols.append(F.first("__f").over(w_first).alias("__pf"))
     if sum_as:
         prefix_cols.append(F.sum("__s").over(w_prev).alias("__ps"))
-    prefix = d.groupBy(*group).agg(*summary).select(*prefix_cols)
+    if first_as:
+        prefix_cols.append(F.first("__f").over(w_first).alias("__pf"))
+    prefix = d.filter(F.col("__hot")).groupBy(*group).agg(*summary).select(*prefix_cols)
 
-    joined = rows.join(prefix, [F.col(c) == F.col(f"__p{c}") for c in group], "inner")
+    joined = rows.join(prefix, [F.col(c) == F.col(f"__p{c}") for c in group], "left")
     out: list[Column] = [F.col(c) for c in df.columns]
     if count_as:
-        out.append((F.col("__pn") + F.col("__lc")).alias(count_as))
+        out.append((F.coalesce(F.col("__pn"), F.lit(0)) + F.col("__lc")).alias(count_as))
     if max_as:
         out.append(F.greatest(F.col("__pm"), F.col("__lm")).alias(max_as))
-    if first_as:
-        out.append(F.col("__pf").alias(first_as))
     if sum_as:
         both_null = F.col("__ps").isNull() & F.col("__ls").isNull()
         total = F.coalesce(F.col("__ps"), F.lit(0)) + F.coalesce(F.col("__ls"), F.lit(0))
         out.append(F.when(~both_null, total).alias(sum_as))
+    if first_as:
+        out.append(F.when(F.col("__has_p"), F.col("__pf")).otherwise(F.col("__lf")).alias(first_as))
     return joined.select(*out)
 
 

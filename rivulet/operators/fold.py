@@ -10,12 +10,14 @@ carried from one Arrow batch to the next, so no key is ever materialised:
 * ``associative=False``: hash-partition by key, sort by ``(key, order)`` and
   fold each key in one pass.  Needed for an arbitrary ``f``; a hot key stays
   in one task, in bounded memory.
-* ``associative=True`` (``f(f(a, b), c) == f(a, f(b, c))``): fold each
-  ``(key, bucket)`` range locally in parallel, fold the bucket totals per
-  key into exclusive prefixes, then emit ``f(prefix, local)``.  Every task's
-  share is bounded by the bucket size, so hot keys split across tasks.  The
-  local folds are checkpointed (``spark.checkpoint.dir``) and run once; the
-  call itself runs that first pass.
+* ``associative=True`` (``f(f(a, b), c) == f(a, f(b, c))``): keys with more
+  than ``bucket_rows`` rows (found by a per-key count) are cut into ranges
+  of the order column and folded locally in parallel; their bucket totals
+  are folded per key into exclusive prefixes, and each hot row emits
+  ``f(prefix, local)``.  Cold keys are folded whole in the same first pass
+  and need nothing more.  Every task's share is bounded by ``bucket_rows``,
+  so hot keys split across tasks.  The first pass is checkpointed
+  (``spark.checkpoint.dir``) and runs once, when this function is called.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def keep_last_timestamp_and_max(acc: Reading, new: Reading) -> Reading:
 # null and exact 64-bit values apart in both directions.
 _ROW = "o bigint, kn boolean, kv string, id string, tsn boolean, ts bigint, tn boolean, tnan boolean, t double"
 _ROW_NAMES = ["o", "kn", "kv", "id", "tsn", "ts", "tn", "tnan", "t"]
-_BUCKETED = _ROW + ", b bigint"
+_BUCKETED = _ROW + ", b bigint, hot boolean"
 _PREFIX = (
     "kv string, kn boolean, b bigint, has_p boolean, p_id string, p_tsn boolean, p_ts bigint, "
     "p_tn boolean, p_tnan boolean, p_t double"
@@ -103,7 +105,7 @@ def _flat(acc: Reading) -> tuple:
 
 def _fold_runs(fn: Combine, with_bucket: bool):
     """Fold consecutive runs of one key (and bucket) in sorted input, across batches."""
-    names = _ROW_NAMES + (["b"] if with_bucket else [])
+    names = _ROW_NAMES + (["b", "hot"] if with_bucket else [])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -116,7 +118,7 @@ def _fold_runs(fn: Combine, with_bucket: bool):
                 acc = new if g != current else fn(acc, new)
                 current = g
                 row = (r.o, r.kn, r.kv, *_flat(acc))
-                out.append((*row, r.b) if with_bucket else row)
+                out.append((*row, r.b, r.hot) if with_bucket else row)
             yield pd.DataFrame.from_records(out, columns=names)
 
     return run
@@ -178,33 +180,47 @@ def rolling_fold(
         )
         return _from_python(folded, order_by)
 
-    # 1. local folds inside each (key, bucket) range, in parallel; materialised
-    #    once in the checkpoint folder, since steps 2 and 4 both read them
+    # 1. hot keys: more rows than one task should fold alone
+    hot = (
+        d.groupBy("kv", "kn")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") > F.lit(bucket_rows))
+        .select(F.col("kv").alias("h_kv"), F.col("kn").alias("h_kn"), F.lit(True).alias("h_hot"))
+    )
+    marked = d.join(hot, (F.col("kv") == F.col("h_kv")) & (F.col("kn") == F.col("h_kn")), "left").select(
+        *_ROW_NAMES,
+        F.when(F.col("h_hot"), F.floor(F.col("o") / F.lit(bucket_rows))).otherwise(F.lit(0)).cast("bigint").alias("b"),
+        F.coalesce(F.col("h_hot"), F.lit(False)).alias("hot"),
+    )
+    # 2. fold every (key, bucket) run in parallel: final for cold keys, local for hot ones;
+    #    materialised once in the checkpoint folder, since steps 3 to 5 read it again
     folded = (
-        d.withColumn("b", F.floor(F.col("o") / F.lit(bucket_rows)).cast("bigint"))
-        .repartition(parts, "kv", "kn", "b")
+        marked.repartition(parts, "kv", "kn", "b")
         .sortWithinPartitions("kv", "kn", "b", "o")
         .mapInPandas(_fold_runs(fn, with_bucket=True), _BUCKETED)
         .persist()
     )
     local = folded.checkpoint(eager=True)  # the write reads the cache instead of folding again
     folded.unpersist()
-    # 2. each bucket's total is its local accumulator at its last row
+    hot_local = local.filter(F.col("hot"))
+    # 3. each hot bucket's total is its local accumulator at its last row
     totals = (
-        local.groupBy("kv", "kn", "b")
+        hot_local.groupBy("kv", "kn", "b")
         .agg(F.max_by(F.struct("id", "tsn", "ts", "tn", "tnan", "t"), "o").alias("x"))
         .select("kv", "kn", "b", "x.*")
     )
-    # 3. exclusive prefix of the totals per key; one row per bucket, not per reading
+    # 4. exclusive prefix of the totals per hot key; one row per bucket, not per reading
     prefix = (
         totals.repartition(parts, "kv", "kn")
         .sortWithinPartitions("kv", "kn", "b")
         .mapInPandas(_exclusive_prefix(fn), _PREFIX)
         .withColumnsRenamed({"kv": "p_kv", "kn": "p_kn", "b": "p_b"})
     )
-    # 4. the emitted accumulator is f(prefix, local)
+    # 5. a hot row emits f(prefix, local); a cold row its local accumulator
     cond = (F.col("kv") == F.col("p_kv")) & (F.col("kn") == F.col("p_kn")) & (F.col("b") == F.col("p_b"))
-    joined = local.join(prefix, cond, "left").select(
+    joined = hot_local.join(prefix, cond, "left").select(
         *_ROW_NAMES, "has_p", "p_id", "p_tsn", "p_ts", "p_tn", "p_tnan", "p_t"
     )
-    return _from_python(joined.mapInPandas(_apply_prefix(fn), _ROW), order_by)
+    combined = joined.mapInPandas(_apply_prefix(fn), _ROW)
+    cold = local.filter(~F.col("hot")).select(*_ROW_NAMES)
+    return _from_python(cold.unionByName(combined), order_by)

@@ -100,7 +100,7 @@ def test_skew_split_scans_equal_a_python_fold(spark, seed, bucket):
         assert red[seq].timestamp == own and same(red[seq].temperature, m)
 
 
-@pytest.mark.parametrize("associative,bucket", [(False, 1 << 20), (True, 5), (True, 1 << 20)])
+@pytest.mark.parametrize("associative,bucket", [(False, 1 << 20), (True, 5), (True, 30), (True, 1 << 20)])
 def test_rolling_fold_equals_python_fold(spark, associative, bucket):
     rows = random_rows(7, 200, 6)
     want = brute_rolling(rows)

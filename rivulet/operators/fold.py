@@ -16,8 +16,10 @@ carried from one Arrow batch to the next, so no key is ever materialised:
   are folded per key into exclusive prefixes, and each hot row emits
   ``f(prefix, local)``.  Cold keys are folded whole in the same first pass
   and need nothing more.  Every task's share is bounded by ``bucket_rows``,
-  so hot keys split across tasks.  The first pass is checkpointed
-  (``spark.checkpoint.dir``) and runs once, when this function is called.
+  so hot keys split across tasks.  The per-key count runs when this
+  function is called; without hot keys the plan is the single pass above,
+  otherwise the first pass is checkpointed (``spark.checkpoint.dir``) and
+  also runs then, once.
 """
 
 from __future__ import annotations
@@ -172,13 +174,13 @@ def rolling_fold(
     """``order_by, id, timestamp, temperature``: the emitted accumulator after every reading."""
     d = _to_python(readings, key, order_by)
     parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole_keys = (
+        d.repartition(parts, "kv", "kn")
+        .sortWithinPartitions("kv", "kn", "o")
+        .mapInPandas(_fold_runs(fn, with_bucket=False), _ROW)
+    )
     if not associative:
-        folded = (
-            d.repartition(parts, "kv", "kn")
-            .sortWithinPartitions("kv", "kn", "o")
-            .mapInPandas(_fold_runs(fn, with_bucket=False), _ROW)
-        )
-        return _from_python(folded, order_by)
+        return _from_python(whole_keys, order_by)
 
     # 1. hot keys: more rows than one task should fold alone
     hot = (
@@ -186,7 +188,11 @@ def rolling_fold(
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > F.lit(bucket_rows))
         .select(F.col("kv").alias("h_kv"), F.col("kn").alias("h_kn"), F.lit(True).alias("h_hot"))
+        .persist()  # small: at most rows / bucket_rows keys
     )
+    if hot.isEmpty():  # no key exceeds the bound: fold every key whole, in one pass
+        hot.unpersist()
+        return _from_python(whole_keys, order_by)
     marked = d.join(hot, (F.col("kv") == F.col("h_kv")) & (F.col("kn") == F.col("h_kn")), "left").select(
         *_ROW_NAMES,
         F.when(F.col("h_hot"), F.floor(F.col("o") / F.lit(bucket_rows))).otherwise(F.lit(0)).cast("bigint").alias("b"),

@@ -65,10 +65,10 @@ def split_by_threshold(readings_df: DataFrame, out_folder: str, threshold: float
     tagged.write.mode("errorifexists").partitionBy("tag").parquet(out_folder)
 
 
-def split_by_threshold_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag readings low/high at 30, write main and side outputs, and return the main output."""
+def split_by_threshold_query(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Tag readings low/high at ``threshold``, write main and side outputs, and return the main output."""
     out = new_run_folder(spark, "split_by_threshold")
-    split_by_threshold(readings(spark, data_dir), out)
+    split_by_threshold(readings(spark, data_dir), out, threshold)
     main = spark.read.parquet(out)
     return main.select(*READINGS_COLUMNS, "tag")
 
@@ -80,9 +80,9 @@ GROUP BY id, tag
 """
 
 
-def tag_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_counts_query(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """Readings per sensor routed low, high, or nowhere (missing temperature)."""
-    return tag_counts(tag_by_threshold(readings(spark, data_dir)))
+    return tag_counts(tag_by_threshold(readings(spark, data_dir), threshold))
 
 
 UNION_STREAMS_SQL = """

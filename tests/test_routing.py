@@ -37,3 +37,13 @@ def test_co_map_sample(spark):
     assert got[5] == got[6] == ("sensor_10", None, "normal")
     assert math.isnan(got[10][1])
     assert out.columns == ["seq", "id", "temperature", "status"]
+
+
+def test_threshold_parameter(spark, scratch):
+    from rivulet.plans.readings import split_by_threshold
+
+    df = spark.createDataFrame([(1, "a", 1, 10.0), (2, "a", 2, 20.0), (3, "a", 3, None)], READINGS_SCHEMA)
+    split_by_threshold(df, f"{scratch}/out", threshold=15.0)
+    back = {r.seq: r.tag for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert back == {1: "low", 2: "high", 3: None}
+    assert spark.read.parquet(f"{scratch}/out/tag=low").count() == 1

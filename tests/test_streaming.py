@@ -122,3 +122,24 @@ def test_upserted_state_and_split_tables(spark, scratch):
     assert main.count() == 60
     assert low.count() + high.count() == sum(1 for r in ROWS if r[3] is not None)
     assert main.select("seq").distinct().count() == 60
+
+
+def test_running_word_count_with_shared_state_rows(spark, scratch):
+    from rivulet.streaming.rolling import stream_running_word_count
+
+    # made-up lines; two state buckets make many words share one state row
+    lines = [(i, " ".join(f"w{(i * j) % 7}" for j in range(1, 6)) + ("  x" if i % 3 else ""), None) for i in range(40)]
+    schema = "line_id bigint, line string, arrived_at timestamp"
+    df = spark.createDataFrame(lines, schema).withColumn("arrived_at", F.timestamp_seconds(F.col("line_id")))
+    landing = f"{scratch}/text"
+    out, ck = f"{scratch}/running", f"{scratch}/running-ck"
+    for part, cond in (("a", "line_id < 25"), ("b", "line_id >= 25")):
+        df.filter(cond).coalesce(1).write.parquet(f"{landing}/{part}")
+        tokens = tokenize(table_stream(spark, landing + "/*", schema), keep=("line_id", "arrived_at"))
+        run_available(append_to_files(stream_running_word_count(tokens, state_buckets=2), out, ck))
+    got = {(r.line_id, r.pos): (r.word, r.cnt) for r in spark.read.parquet(out).collect()}
+    seen = {}
+    for r in tokenize(df).orderBy("line_id", "pos").collect():
+        seen[r.word] = seen.get(r.word, 0) + 1
+        assert got[(r.line_id, r.pos)] == (r.word, seen[r.word])
+    assert len(got) == sum(seen.values())

@@ -3,6 +3,7 @@
 from rivulet.sinks.broker import broker_records, kafka_sink_options, write_kafka_stream
 from rivulet.sinks.tables import (
     batch_outputs_writer,
+    compact_upserts,
     read_batch_table,
     read_upserted,
     upsert_writer,
@@ -13,6 +14,7 @@ from rivulet.sinks.text import console_preview, labelled_text, text_stream_write
 __all__ = [
     "batch_outputs_writer",
     "broker_records",
+    "compact_upserts",
     "console_preview",
     "kafka_sink_options",
     "labelled_text",

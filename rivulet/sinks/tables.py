@@ -71,3 +71,17 @@ def read_upserted(spark: SparkSession, path: str, key: str | Sequence[str]) -> D
     values = [c for c in log.columns if c not in (*keys, "batch")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact_upserts(spark: SparkSession, path: str, key: str | Sequence[str], out_path: str) -> int:
+    """Write the current table of an upsert log to ``out_path`` as one snapshot; return its batch id.
+
+    Readers that start from the snapshot only need the log's batches after
+    that id, so reads stay proportional to recent changes.  ``path`` itself
+    is left untouched.
+    """
+    log = spark.read.parquet(path)
+    last = log.agg(F.max("batch")).first()[0]
+    current = read_upserted(spark, path, key).withColumn("batch", F.lit(last))
+    current.write.mode("errorifexists").parquet(out_path)
+    return int(last)

@@ -192,7 +192,8 @@ def near_duplicates(
     reachable, ``component_id`` is null.
     """
     prints = staged(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    # Written, so that the join below deals out the documents anew and can split a fingerprint that many share.
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     components = connected_components(near_links(distinct, max_distance))
     classes = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")

@@ -1,26 +1,18 @@
-"""Small made-up inputs: five lines of text (11 words, 'hello' four times) and eight sensor readings."""
+"""Small inputs made up for the tests: prose with a repeated word, and readings with a late one and a shared id prefix."""
 
-HELLO_LINES = ["hello world", "hello river", "hello stone", "hello meadow", "who are you"]
+TEXT_LINES = ["rain on slate", "rain falls", "slate and rain", "cold rain", "north"]
 
-SENSOR_LINES = [
-    "sensor_1,1547718199,35.8",
-    "sensor_6,1547718201,15.4",
-    "sensor_6,1547718241,65.4",
-    "sensor_6,1547718231,55.4",
-    "sensor_10,1547718202,6.7",
-    "sensor_10,1547718232,22.7",
-    "sensor_7,1547718205,38.1",
-    "sensor_7,1547718207,39.1",
-]
+READINGS_SCHEMA = "seq bigint, id string, timestamp bigint, temperature double"
 
 
 def sensor_rows():
-    """``(seq, id, timestamp, temperature)`` with seq = line number."""
-    out = []
-    for i, line in enumerate(SENSOR_LINES, start=1):
-        ident, ts, temp = line.split(",")
-        out.append((i, ident, int(ts), float(temp)))
-    return out
-
-
-READINGS_SCHEMA = "seq bigint, id string, timestamp bigint, temperature double"
+    """``(seq, id, timestamp, temperature)``; the fourth reading is older than the third, and ``probe_2`` begins ``probe_21``."""
+    return [
+        (1, "probe_21", 1772400130, -3.5),
+        (2, "probe_2", 1772400100, 31.25),
+        (3, "probe_21", 1772400190, 18.75),
+        (4, "probe_21", 1772400170, 12.0),
+        (5, "probe_5", 1772400145, 44.5),
+        (6, "probe_2", 1772400160, 30.0),
+        (7, "probe_5", 1772400205, 47.0),
+    ]

@@ -46,17 +46,15 @@ def test_sensor_sample_rolling_max_and_reduce(spark):
     df = spark.createDataFrame(sensor_rows(), READINGS_SCHEMA)
     mx = by_seq(rolling_max(df))
     red = by_seq(rolling_reduce(df))
-    assert [mx[s].timestamp for s in range(1, 9)] == [
-        1547718199, 1547718201, 1547718201, 1547718201, 1547718202, 1547718202, 1547718205, 1547718205]
-    assert [red[s].timestamp for s in range(1, 9)] == [
-        1547718199, 1547718201, 1547718241, 1547718231, 1547718202, 1547718232, 1547718205, 1547718207]
-    temps = [35.8, 15.4, 65.4, 65.4, 6.7, 22.7, 38.1, 39.1]
-    assert [mx[s].temperature for s in range(1, 9)] == temps
-    assert [red[s].temperature for s in range(1, 9)] == temps
+    first, own = {"probe_21": 1772400130, "probe_2": 1772400100, "probe_5": 1772400145}, sensor_rows()
+    assert [mx[s].timestamp for s in range(1, 8)] == [first[r[1]] for r in own]
+    assert [red[s].timestamp for s in range(1, 8)] == [r[2] for r in own]
+    temps = [-3.5, 31.25, 18.75, 18.75, 44.5, 31.25, 47.0]
+    assert [mx[s].temperature for s in range(1, 8)] == temps
+    assert [red[s].temperature for s in range(1, 8)] == temps
     last = {r.id: r for r in latest_reduce(df).collect()}
-    assert last["sensor_6"].timestamp == 1547718231 and last["sensor_6"].temperature == 65.4
-    first = {r.id: r for r in latest_max(df).collect()}
-    assert first["sensor_6"].timestamp == 1547718201
+    assert last["probe_21"].timestamp == 1772400170 and last["probe_21"].temperature == 18.75
+    assert {r.id: r.timestamp for r in latest_max(df).collect()} == first
 
 
 def test_nan_and_null_in_running_max(spark):
@@ -131,7 +129,7 @@ def test_custom_combine_function(spark):
 
     df = spark.createDataFrame(sensor_rows(), READINGS_SCHEMA)
     got = by_seq(rolling_fold(df, keep_first_and_sum))
-    assert got[4].timestamp == 1547718201 and abs(got[4].temperature - (15.4 + 65.4 + 55.4)) < 1e-9
+    assert got[4].timestamp == 1772400130 and got[4].temperature == -3.5 + 18.75 + 12.0
 
 
 def close(a, b):

@@ -56,10 +56,10 @@ def render(spark, rows):
 
 
 def test_render_matches_record_format(spark):
-    got = render(spark, [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4)])
+    got = render(spark, [("probe_2", 1772400100, 31.25), ("probe_21", 1772400130, -3.5)])
     assert got == [
-        "SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}",
-        "SensorReading{id='sensor_6', timestamp=1547718201, temperature=15.4}",
+        "SensorReading{id='probe_2', timestamp=1772400100, temperature=31.25}",
+        "SensorReading{id='probe_21', timestamp=1772400130, temperature=-3.5}",
     ]
 
 

@@ -9,10 +9,10 @@ from rivulet.operators.routing import side_output, tag_by_threshold, union_all,
 def test_split_sample(spark):
     tagged = tag_by_threshold(spark.createDataFrame(sensor_rows(), READINGS_SCHEMA))
     assert side_output(tagged, "low").count() == 3
-    assert side_output(tagged, "high").count() == 5
-    assert tagged.count() == 8
+    assert side_output(tagged, "high").count() == 4
+    assert tagged.count() == 7
     merged = union_all(side_output(tagged, "low"), side_output(tagged, "high"))
-    assert sorted(r.seq for r in merged.collect()) == list(range(1, 9))
+    assert sorted(r.seq for r in merged.collect()) == list(range(1, 8))
 
 
 def test_union_refuses_different_schemas(spark):
@@ -31,10 +31,10 @@ def test_co_map_sample(spark):
     tagged = tag_by_threshold(spark.createDataFrame(rows, READINGS_SCHEMA))
     out = warnings_and_normals(side_output(tagged, "high"), side_output(tagged, "low"))
     got = {r.seq: (r.id, r.temperature, r.status) for r in out.collect()}
-    assert set(got) == {1, 2, 3, 4, 5, 6, 7, 8, 10}
-    assert got[1] == ("sensor_1", 35.8, "high temp warning")
-    assert got[2] == ("sensor_6", None, "normal")
-    assert got[5] == got[6] == ("sensor_10", None, "normal")
+    assert set(got) == {1, 2, 3, 4, 5, 6, 7, 10}
+    assert got[2] == ("probe_2", 31.25, "high temp warning")
+    assert got[1] == ("probe_21", None, "normal")
+    assert got[3] == got[4] == ("probe_21", None, "normal")
     assert math.isnan(got[10][1])
     assert out.columns == ["seq", "id", "temperature", "status"]
 

@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fixtures import HELLO_LINES
+from fixtures import TEXT_LINES
 from rivulet.functions.text import split_fields, split_words, utf16_length
 from rivulet.operators.keyed import running_word_count
 from rivulet.operators.text import line_fields, tokenize, word_count
@@ -63,29 +63,29 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id bigint, line string")
 
 
-def test_hello_tokens_and_counts(spark):
-    lines = lines_df(spark, HELLO_LINES)
+def test_tokens_and_counts(spark):
+    lines = lines_df(spark, TEXT_LINES)
     tokens = tokenize(lines)
     assert tokens.count() == 11
     counts = {r.word: r.cnt for r in word_count(tokens).collect()}
-    assert len(counts) == 8 and counts["hello"] == 4
-    assert all(c == 1 for w, c in counts.items() if w != "hello")
+    assert len(counts) == 7 and counts["rain"] == 4 and counts["slate"] == 2
+    assert all(c == 1 for w, c in counts.items() if w not in ("rain", "slate"))
     assert dict(word_count(tokens).dtypes)["cnt"] == "bigint"
 
 
 def test_running_word_count_emits_each_occurrence(spark):
-    tokens = tokenize(lines_df(spark, HELLO_LINES))
+    tokens = tokenize(lines_df(spark, TEXT_LINES))
     rows = running_word_count(tokens, bucket_rows=1).orderBy("line_id", "pos").collect()
     assert len(rows) == 11
-    assert [r.cnt for r in rows if r.word == "hello"] == [1, 2, 3, 4]
-    assert all(r.cnt == 1 for r in rows if r.word != "hello")
+    assert [r.cnt for r in rows if r.word == "rain"] == [1, 2, 3, 4]
+    assert [r.cnt for r in rows if r.word == "slate"] == [1, 2]
 
 
 def test_fields_and_positions(spark):
-    out = line_fields(lines_df(spark, ["sensor_1,1547718199,35.8", "", ",,"])).orderBy("line_id", "pos").collect()
+    out = line_fields(lines_df(spark, ["probe_2,1772400100,31.25", "", ",,"])).orderBy("line_id", "pos").collect()
     assert [(r.line_id, r.pos, r.field) for r in out] == [
-        (0, 0, "sensor_1"),
-        (0, 1, "1547718199"),
-        (0, 2, "35.8"),
+        (0, 0, "probe_2"),
+        (0, 1, "1772400100"),
+        (0, 2, "31.25"),
         (1, 0, ""),
     ]

@@ -29,7 +29,7 @@ _LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # decimal with optional fraction and exponent (no hex, no type suffix).
 _DOUBLE_PATTERN = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 # Characters U+0000..U+0020 at either end, as a JVM ``String.trim`` strips.
-_CONTROL_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_CONTROLS = "".join(map(chr, range(0x21)))
 
 
 def parse_long_field(field: Column | str) -> Column:
@@ -40,7 +40,7 @@ def parse_long_field(field: Column | str) -> Column:
 
 def parse_double_field(field: Column | str) -> Column:
     """Strict double parse of a field trimmed of characters up to U+0020."""
-    c = F.regexp_replace(as_col(field), _CONTROL_TRIM, "")
+    c = F.btrim(as_col(field), F.lit(_CONTROLS))
     return F.when(c.rlike(_DOUBLE_PATTERN), c.try_cast("double"))
 
 
@@ -52,23 +52,44 @@ def parse_reading(line: Column | str, sep: str = ",") -> Column:
     three present).  Extra fields are ignored.  Nothing here raises, so the
     expression can feed both the lenient and the strict parsers.
     """
-    fields = split_fields(line, sep)
-    ident = F.get(fields, 0)
-    ts = parse_long_field(F.get(fields, 1))
-    temp = parse_double_field(F.get(fields, 2))
-    valid = ident.isNotNull() & ts.isNotNull() & temp.isNotNull()
-    return F.struct(
-        ident.alias("id"),
-        ts.alias("timestamp"),
-        temp.alias("temperature"),
-        valid.alias("valid"),
-    )
+
+
+    def parsed(fields: Column) -> Column:
+        return F.struct(
+            F.get(fields, F.lit(0)).alias("id"),
+            parse_long_field(F.get(fields, F.lit(1))).alias("timestamp"),
+            parse_double_field(F.get(fields, F.lit(2))).alias("temperature"),
+        )
+
+    def checked(r: Column) -> Column:
+        valid = r["id"].isNotNull() & r["timestamp"].isNotNull() & r["temperature"].isNotNull()
+        return F.struct(
+            r["id"].alias("id"), r["timestamp"].alias("timestamp"), r["temperature"].alias("temperature"), valid.alias("valid")
+        )
+
+    # Lambda variables hold the fields, and then the parsed values, so that each is worked out once.
+    return F.transform(F.transform(F.array(split_fields(line, sep)), parsed), checked)[0]
 
 
 def _text_or_null(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+def shortest_decimal(number: Column) -> Column:
+    """The shortest decimal that reads back to the same double, as text in the JVM style.
+
+    Some JVMs write surplus digits where they use an exponent, so 15 and 16 digits are tried first there.
+    """
+    plain = number.cast("string")
+    tries = []
+    for digits in (15, 16):
+        text = F.format_string(f"%.{digits - 1}E", number)
+        # 8.41000000000000E+21 becomes 8.41E21
+        short = F.regexp_replace(F.regexp_replace(text, r"(\.\d+?)0*E", "$1E"), r"E\+?(-?)0*(\d)", "E$1$2")
+        tries.append(F.when(text.try_cast("double") == number, short))
+    return F.when(plain.contains("E"), F.coalesce(*tries, plain)).otherwise(plain)
+
+
 def render_reading(
     id_col: Column | str = "id",
     ts_col: Column | str = "timestamp",
@@ -76,7 +97,7 @@ def render_reading(
 ) -> Column:
     """Format a reading as ``SensorReading{id='..', timestamp=.., temperature=..}``.
 
-    Spark's double-to-string cast writes the shortest round-tripping decimal
+    Temperatures are the shortest decimals that read back to the same double,
     in the JVM style (``30.0``, ``1.0E-4``, ``1.0E7``, ``NaN``, ``-0.0``).
     Nulls print as ``null``; the id is not escaped.
     """
@@ -86,7 +107,7 @@ def render_reading(
         F.lit("', timestamp="),
         _text_or_null(as_col(ts_col)),
         F.lit(", temperature="),
-        _text_or_null(as_col(temp_col)),
+        F.coalesce(shortest_decimal(as_col(temp_col)), F.lit("null")),
         F.lit("}"),
     )
 

@@ -36,14 +36,13 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Split a line at every ``sep`` and drop trailing empty fields.
 
     ``''`` gives ``['']``, a line of only separators gives ``[]`` and
-    ``'a,,b,,'`` gives ``['a', '', 'b']``.  ``\\z`` anchors at the true end of
-    the string; ``$`` would also match before a final line terminator.
+    ``'a,,b,,'`` gives ``['a', '', 'b']``.
     """
     if len(sep) != 1:
         raise ValueError("sep must be a single character")
     c = as_col(line)
     esc = "\\" + sep
-    trimmed = F.regexp_replace(c, f"(?:{esc})+\\z", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

@@ -6,9 +6,9 @@ in one task, and one sensor may carry a third of all readings.  So the
 running scan is split:
 
 1. a per-key row count (partial aggregation, one row per key) finds the hot
-   keys, those with more rows than ``bucket_rows``; there are at most
-   ``rows / bucket_rows`` of them, and adaptive execution broadcasts that
-   list when it measures it small;
+   keys, those with more rows than ``bucket_rows``.  The list is counted and
+   broadcast up to :data:`MAX_BROADCAST_KEYS`, beyond which it is joined by a
+   shuffle; either way the rows are then dealt out by key and bucket;
 2. a hot key's rows are cut into buckets, ranges of the order column, so
    each ``(key, bucket)`` window holds at most ``bucket_rows`` rows; a cold
    key stays whole, and is within that bound by definition;
@@ -19,8 +19,9 @@ running scan is split:
    hash-partitioned on exactly those columns by step 2's window, so only
    the small prefix table moves.  Cold keys need no prefix.
 
-Counts, sums and maxima combine across buckets, so results equal the plain
-window (double sums up to rounding).  Latest-state aggregates are native
+Counts and maxima combine across buckets, so results equal the plain window.
+Double sums depend on how they are grouped, in the last bits; so for sums all
+keys are cut into buckets, and a key's sums don't depend on its size.  Latest-state aggregates are native
 ``groupBy`` aggregations with map-side partial aggregation.
 """
 
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 
 #: Most rows of one key in one window task; keys with more are split by order ranges.
 DEFAULT_BUCKET_ROWS = 1 << 20
+#: Most hot keys sent to every task (some tens of MB).
+MAX_BROADCAST_KEYS = 500_000
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -60,8 +63,8 @@ def running_scan(
     ``max_as``: maximum of ``max_of`` so far (nulls skipped, NaN above all).
     ``first_as``: ``first_of`` of the key's first row (null if that is null).
     ``sum_as``: sum of ``sum_of`` so far (nulls skipped; null before the first
-    value).  Floating-point sums of hot keys are grouped by bucket, so they
-    may differ from a row-by-row sum in the last bits.
+    value).  Floating-point sums are grouped by bucket, so they may differ from
+    a row-by-row sum in the last bits.
 
     ``order_by`` must be unique within a key.  ``bucket`` must be a
     non-decreasing function of ``order_by`` that puts at most
@@ -82,19 +85,26 @@ def running_scan(
         *[F.coalesce(F.col(k), F.lit("")).alias(v) for k, v in zip(keys, kv)],
         *[F.isnull(F.col(k)).alias(n) for k, n in zip(keys, kn)],
     )
-    hot = (
-        base.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .filter(F.col("__rows") > F.lit(bucket_rows))
-        .select(*[F.col(c).alias(f"__h{c}") for c in kcols], F.lit(True).alias("__hot"))
-    )
-    d = base.join(hot, [F.col(c) == F.col(f"__h{c}") for c in kcols], "left").select(
+    group = [*kcols, "__b"]
+    if sum_as:
+        marked = base.withColumn("__hot", F.lit(True))
+    else:
+        hot = (
+            base.groupBy(*kcols)
+            .agg(F.count(F.lit(1)).alias("__rows"))
+            .filter(F.col("__rows") > F.lit(bucket_rows))
+            .select(*[F.col(c).alias(f"__h{c}") for c in kcols], F.lit(True).alias("__hot"))
+            .persist()
+        )
+        if hot.count() <= MAX_BROADCAST_KEYS:
+            hot = F.broadcast(hot)
+        marked = base.join(hot, [F.col(c) == F.col(f"__h{c}") for c in kcols], "left")
+    d = marked.select(
         *base.columns,
         F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot"),
         F.when(F.col("__hot"), bucket).otherwise(F.lit(0)).cast("bigint").alias("__b"),
-    )
+    ).repartition(*group)
 
-    group = [*kcols, "__b"]
     w_in = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local: list[Column] = []
     summary: list[Column] = []

@@ -11,8 +11,11 @@ de-duplicated on those columns first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.functions.readings import parse_reading, render_reading
 from rivulet.operators.keyed import latest_max_and_count
@@ -20,7 +23,7 @@ from rivulet.operators.routing import side_output, tag_by_threshold, union_all,
 from rivulet.plans.lines import PARSED_LINES_SQL
 from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, spread, table, table_as_stream
 from rivulet.sinks.broker import broker_records
-from rivulet.sinks.tables import batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
+from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.broker import record_bodies, record_lines, topic_records
 from rivulet.streaming.run import new_run_folder, run_available
 
@@ -45,17 +48,15 @@ def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_as_stream(spark, data_dir, "sensor_messages", MESSAGES_SCHEMA)
 
 
-def consumed(records: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
-    """Records of ``topic``, one per offset."""
-    return topic_records(records, topic, dedupe=True)
+def consumed(records: DataFrame, topic: str = SOURCE_TOPIC, dedupe: bool = True) -> DataFrame:
+    """Records of ``topic``, one per offset; without ``dedupe``, as a live broker delivers them."""
+    return topic_records(records, topic, dedupe=dedupe)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """``partition, offset, raw, id, timestamp, temperature, valid`` for each consumed record."""
     bodies = record_bodies(records)
-    return bodies.select("partition", "offset", "raw", parse_reading(F.col("body")).alias("r")).select(
-        "partition", "offset", "raw", "r.*"
-    )
+    return bodies.select("partition", "offset", "raw", F.inline(F.array(parse_reading(F.col("body")))))
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
@@ -74,15 +75,40 @@ def _parsed_batch(batch: DataFrame) -> DataFrame:
     return parsed_records(spread(batch))
 
 
-def _run_routes(spark: SparkSession, records: DataFrame, name: str, routes: dict) -> dict[str, str]:
-    """Each micro-batch of consumed records is parsed once; every route takes the parsed records."""
-    run = new_run_folder(spark, name)
-    outputs = {k: (f"{run}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
-    writer = consumed(records).writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(
+def record_job(
+    records: DataFrame, routes: dict, out_path: str, checkpoint: str, dedupe: bool = False
+) -> DataStreamWriter:
+    """A writer of every route, plus ``quarantine``, to a table of its own below ``out_path``.
+
+    ``records`` is any stream in the broker's source schema.  Each micro-batch
+    is parsed once; the routes take the parsed records.  ``dedupe`` keeps one
+    record per offset, for overlapping dumps; a live broker needs none.
+    Started again with the same paths, the job goes on where it stopped.
+    """
+    outputs = {k: (f"{out_path}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
+    return consumed(records, dedupe=dedupe).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         batch_outputs_writer(outputs, prepare=_parsed_batch)
     )
-    run_available(writer)
-    return {k: v[0] for k, v in outputs.items()}
+
+
+def publish_job(
+    records: DataFrame, publish: Callable[[DataFrame], DataFrame], sink: Callable[[DataFrame], DataStreamWriter],
+    dedupe: bool = False,
+) -> DataStreamWriter:
+    """A writer that parses ``records`` and publishes what ``publish`` makes of the readings.
+
+    ``records`` is any stream in the broker's source schema, and ``sink`` turns
+    a stream of ``topic, key, value`` rows into a writer: one to a broker
+    (:func:`rivulet.sinks.broker.kafka_writer`) or to files.  Records that do not parse are left out.
+    """
+    return sink(publish(_readings(consumed(records, dedupe=dedupe))))
+
+
+def _run_routes(spark: SparkSession, records: DataFrame, name: str, routes: dict) -> dict[str, str]:
+    """Run :func:`record_job` over a landed dump in a fresh folder; returns the folder of each output."""
+    run = new_run_folder(spark, name)
+    run_available(record_job(records, routes, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    return {k: f"{run}/out/{k}" for k in (*routes, "quarantine")}
 
 
 # -- source values ------------------------------------------------------------------------
@@ -92,10 +118,7 @@ def kafka_source_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of topic 'sensor' from the earliest offset as a text line with its position."""
     run = new_run_folder(spark, "kafka_source_values")
     out = record_lines(consumed(messages_stream(spark, data_dir)))
-    writer = (
-        out.writeStream.format("parquet").option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
-    )
-    run_available(writer)
+    run_available(append_to_files(out, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -121,6 +144,11 @@ def reformatted(readings: DataFrame, topic: str = SINK_TOPIC) -> DataFrame:
     return readings.select("partition", "offset", F.lit(topic).alias("topic"), render_reading().alias("value"))
 
 
+def reformatted_records(readings: DataFrame) -> DataFrame:
+    """``partition, offset, topic, key, value`` of the same, as a broker takes them."""
+    return broker_records(reformatted(readings), "value", SINK_TOPIC, keep=("partition", "offset"))
+
+
 def kafka_reformat_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of 'sensor' parsed and republished as formatted text to topic 'sinktest'.
 
@@ -128,11 +156,8 @@ def kafka_reformat_messages_query(spark: SparkSession, data_dir: str) -> DataFra
     Kafka sink receives; here they land in a file sink.
     """
 
-    def publish(batch: DataFrame) -> DataFrame:
-        recs = broker_records(reformatted(_valid(batch)), "value", SINK_TOPIC, keep=("partition", "offset"))
-        return recs
-
-    out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_reformat_messages", {"published": publish})
+    routes = {"published": lambda parsed: reformatted_records(_valid(parsed))}
+    out = _run_routes(spark, messages_stream(spark, data_dir), "kafka_reformat_messages", routes)
     pub = read_batch_table(spark, out["published"])
     return pub.select("partition", "offset", "topic", F.col("value").cast("string").alias("value"))
 
@@ -175,25 +200,31 @@ FROM {PARSED_BODIES_SQL} WHERE valid GROUP BY id
 """
 
 
-def kafka_max_per_sensor_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor: highest temperature and number of readings, upserted each micro-batch."""
-    run = new_run_folder(spark, "kafka_max_per_sensor")
-    parsed = parsed_records(consumed(messages_stream(spark, data_dir)))
+def sensor_state_job(
+    records: DataFrame, out_path: str, checkpoint: str, dedupe: bool = False
+) -> list[DataStreamWriter]:
+    """Writers of each sensor's highest temperature and number of readings, upserted, and of a quarantine.
+
+    They write below ``out_path``.  Started again with the same paths, they go on where they stopped.
+    """
+    parsed = parsed_records(consumed(records, dedupe=dedupe))
     good = parsed.filter("valid").select("id", "temperature")
     bad = parsed.filter(~F.col("valid")).select("partition", "offset", F.col("raw").alias("value"))
     state = (
         latest_max_and_count(good)
         .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .foreachBatch(upsert_writer(f"{run}/state"))
-    )
-    quarantine = (
-        bad.writeStream.format("parquet")
-        .option("path", f"{run}/quarantine")
-        .option("checkpointLocation", f"{run}/quarantine_checkpoint")
+        .option("checkpointLocation", f"{checkpoint}/state")
+        .foreachBatch(upsert_writer(f"{out_path}/state"))
     )
-    run_available(state, quarantine)
-    return read_upserted(spark, f"{run}/state", "id")
+    return [state, append_to_files(bad, f"{out_path}/quarantine", f"{checkpoint}/quarantine")]
+
+
+def kafka_max_per_sensor_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: highest temperature and number of readings, upserted each micro-batch."""
+    run = new_run_folder(spark, "kafka_max_per_sensor")
+    records = messages_stream(spark, data_dir)
+    run_available(*sensor_state_job(records, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    return read_upserted(spark, f"{run}/out/state", "id")
 
 
 # -- merging three sources ------------------------------------------------------------------------

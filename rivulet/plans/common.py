@@ -46,15 +46,16 @@ FILES_PER_BATCH = 64
 
 
 def table_as_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """The same table read through a file stream of ``data_dir`` (files matching the table only)."""
-    return table_stream(
-        spark, data_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=FILES_PER_BATCH
-    )
+    """The same table, one file or a folder of part files, read through a file stream."""
+    # A file stream takes a single file only where its path is a pattern.
+    path = f"{data_dir.rstrip('/')}/{name}.parque[t]"
+    return table_stream(spark, path, schema, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
     """``keep`` columns plus ``id, timestamp, temperature, valid`` for every line."""
-    return lines.select(*keep, parse_reading(F.col(line_col)).alias("r")).select(*keep, "r.*")
+    # A generator, so that later filters read its columns instead of parsing again.
+    return lines.select(*keep, F.inline(F.array(parse_reading(F.col(line_col)))))
 
 
 def readings_from_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
@@ -64,8 +65,7 @@ def readings_from_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",), li
 
 def quarantined_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
     """The lines that do not parse, unchanged, with their ``keep`` columns."""
-    parsed = lines.select(*keep, line_col, parse_reading(F.col(line_col)).alias("r"))
-    return parsed.filter(~F.col("r.valid")).select(*keep, line_col)
+    return parse_lines(lines, [*keep, line_col], line_col).filter("NOT valid").select(*keep, line_col)
 
 
 def events_as_readings(events: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from rivulet.functions.readings import parse_reading, temperature_tag
+from rivulet.functions.readings import temperature_tag
 from rivulet.functions.text import split_fields, starts_with, utf16_length
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
 from rivulet.operators.routing import check_same_schema, side_output, tag_by_threshold, union_all, warnings_and_normals
@@ -32,7 +33,7 @@ from rivulet.plans.common import (
     table,
     table_as_stream,
 )
-from rivulet.sinks.tables import batch_outputs_writer, read_batch_table
+from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_batch_table
 from rivulet.streaming.rolling import stream_rolling_max, stream_rolling_reduce
 from rivulet.streaming.run import new_run_folder, run_available
 
@@ -75,18 +76,15 @@ def parse_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_strict(lines_df: DataFrame) -> DataFrame:
-    """Readings of every line, failing the job at the first line that does not parse.
+    """Readings of every line, or an error naming the first line that does not parse.
 
-    The check is a filter, so it runs for every row of any action, a bare
-    count included; a failed write commits nothing.
+    All lines are checked before any reading comes out, so even a job that
+    takes a single row fails, and nothing is written.
     """
-    parsed = lines_df.select("line_id", parse_reading(F.col("line")).alias("r"))
-    checked = parsed.filter(
-        F.when(F.col("r.valid"), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("reading line does not parse: line_id="), F.col("line_id").cast("string")))
-        )
-    )
-    return checked.select("line_id", "r.id", "r.timestamp", "r.temperature")
+    parsed = parse_lines(lines_df)
+    bad = parsed.filter("NOT valid").agg(F.min("line_id")).scalar()
+    error = F.raise_error(F.concat(F.lit("reading line does not parse: line_id="), bad.cast("string")))
+    return parsed.filter(F.when(bad.isNull(), F.lit(True)).otherwise(error)).drop("valid")
 
 
 def parse_readings_strict_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,21 +182,29 @@ def _quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("valid")).select("line_id", "line")
 
 
-def run_line_job(
-    spark: SparkSession, lines_stream_df: DataFrame, name: str, routes: dict[str, Route]
-) -> dict[str, str]:
-    """Run a stateless job: every route (plus ``quarantine``) written per micro-batch from one read.
+def line_job(lines_stream_df: DataFrame, routes: dict[str, Route], out_path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer of every route, plus ``quarantine``, to a table of its own below ``out_path``.
 
-    Each micro-batch is parsed once; the routes take the parsed lines.
-    Returns the folder of each output.
+    Each micro-batch is read and parsed once; the routes take the parsed
+    lines.  Started again with the same paths, it goes on where it stopped.
     """
-    run = new_run_folder(spark, name)
-    outputs = {k: (f"{run}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
-    writer = lines_stream_df.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(
+    outputs = {k: (f"{out_path}/{k}", r) for k, r in {**routes, "quarantine": _quarantine}.items()}
+    return lines_stream_df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         batch_outputs_writer(outputs, prepare=_parsed)
     )
-    run_available(writer)
-    return {k: v[0] for k, v in outputs.items()}
+
+
+def run_line_job(
+    spark: SparkSession, lines_stream_df: DataFrame, name: str, routes: dict[str, Route]
+) -> dict[str, str]:
+    """Run :func:`line_job` in a fresh folder over what has landed; returns the folder of each output."""
+    run = new_run_folder(spark, name)
+    run_available(line_job(lines_stream_df, routes, f"{run}/out", f"{run}/checkpoint"))
+    return {k: f"{run}/out/{k}" for k in (*routes, "quarantine")}
+
+
+#: Routes of the ingest job: the readings of the lines that parse.
+READINGS_ROUTES: dict[str, Route] = {"readings": _good}
 
 
 STREAM_PARSE_READINGS_SQL = f'SELECT line_id, id, "timestamp", temperature FROM {_VALID}'
@@ -206,7 +212,7 @@ STREAM_PARSE_READINGS_SQL = f'SELECT line_id, id, "timestamp", temperature FROM
 
 def stream_parse_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines into a readings table and a quarantine, exactly once; returns the readings."""
-    out = run_line_job(spark, lines_stream(spark, data_dir), "stream_parse_readings", {"readings": _good})
+    out = run_line_job(spark, lines_stream(spark, data_dir), "stream_parse_readings", READINGS_ROUTES)
     return read_batch_table(spark, out["readings"])
 
 
@@ -294,12 +300,7 @@ def stream_file_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line, unchanged, as it arrives."""
     run = new_run_folder(spark, "stream_file_lines")
     stream = lines_stream(spark, data_dir).select("line_id", "file_name", "line_no", "line")
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    run_available(writer)
+    run_available(append_to_files(stream, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -316,23 +317,23 @@ SELECT line_id, id, "timestamp", max(temperature) OVER ({_LANDING}) AS temperatu
 """
 
 
+def rolling_line_job(lines_stream_df: DataFrame, rolling, out_path: str, checkpoint: str) -> list[DataStreamWriter]:
+    """Writers of a rolling aggregate over the lines that parse, and of the others to a quarantine.
+
+    They write below ``out_path``.  Started again with the same paths, they go on where they stopped.
+    """
+    good = readings_from_lines(lines_stream_df, keep=("line_id", *LANDING_ORDER))
+    outputs = {
+        "readings": rolling(good, order_by=LANDING_ORDER, row_id="line_id"),
+        "quarantine": quarantined_lines(lines_stream_df, keep=("line_id",)),
+    }
+    return [append_to_files(df, f"{out_path}/{k}", f"{checkpoint}/{k}") for k, df in outputs.items()]
+
+
 def _rolling_job(spark: SparkSession, data_dir: str, name: str, rolling) -> DataFrame:
     run = new_run_folder(spark, name)
-    good = readings_from_lines(lines_stream(spark, data_dir), keep=("line_id", *LANDING_ORDER))
-    rolled = rolling(good, order_by=LANDING_ORDER, row_id="line_id")
-    main = (
-        rolled.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
-    bad = quarantined_lines(lines_stream(spark, data_dir), keep=("line_id",))
-    quarantine = (
-        bad.writeStream.format("parquet")
-        .option("path", f"{run}/quarantine")
-        .option("checkpointLocation", f"{run}/quarantine_checkpoint")
-    )
-    run_available(main, quarantine)
-    return spark.read.parquet(f"{run}/out")
+    run_available(*rolling_line_job(lines_stream(spark, data_dir), rolling, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out/readings")
 
 
 def stream_rolling_max_job_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from rivulet.operators.keyed import (
 )
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
 from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
-from rivulet.plans.common import READINGS_COLUMNS, events_as_readings, table
+from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, events_as_readings, table
 from rivulet.sinks.broker import broker_records
 from rivulet.streaming.run import new_run_folder
 
@@ -69,7 +69,7 @@ def split_by_threshold_query(spark: SparkSession, data_dir: str, threshold: floa
     """Tag readings low/high at ``threshold``, write main and side outputs, and return the main output."""
     out = new_run_folder(spark, "split_by_threshold")
     split_by_threshold(readings(spark, data_dir), out, threshold)
-    main = spark.read.parquet(out)
+    main = spark.read.schema(f"{READINGS_SCHEMA}, tag string").parquet(out)
     return main.select(*READINGS_COLUMNS, "tag")
 
 

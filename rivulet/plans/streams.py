@@ -16,7 +16,7 @@ from rivulet.operators.keyed import latest_reduce
 from rivulet.operators.routing import side_output, tag_by_threshold
 from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, table_as_stream
 from rivulet.plans.readings import LATEST_REDUCE_SQL
-from rivulet.sinks.tables import batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
+from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.seq_range import seq_range_stream
 from rivulet.streaming.rolling import (
     stream_rolling_count,
@@ -33,16 +33,6 @@ def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_as_stream(spark, data_dir, "sensor_readings", READINGS_SCHEMA)
 
 
-def append_to_files(df: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
-    """A Parquet file-sink writer (append mode, exactly once through the sink's log)."""
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-    )
-
-
 def _rolling(spark: SparkSession, data_dir: str, name: str, op) -> DataFrame:
     run = new_run_folder(spark, name)
     run_available(append_to_files(op(readings_stream(spark, data_dir)), f"{run}/out", f"{run}/checkpoint"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.functions.messages import encode_utf8
 
@@ -29,6 +30,11 @@ def kafka_sink_options(bootstrap_servers: str, checkpoint: str, topic: str | Non
     return opts
 
 
+def kafka_writer(records: DataFrame, options: dict[str, str]) -> DataStreamWriter:
+    """A writer that publishes ``records`` (starting it needs the Kafka connector on the classpath)."""
+    return records.select("topic", "key", "value").writeStream.format("kafka").options(**options)
+
+
 def write_kafka_stream(records: DataFrame, options: dict[str, str]):
-    """Start publishing ``records`` (needs the Kafka connector on the classpath)."""
-    return records.select("topic", "key", "value").writeStream.format("kafka").options(**options).start()
+    """Start publishing ``records``."""
+    return kafka_writer(records, options).start()

@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 
 def _relative_name(path_col, folder: str):
     """Path below ``folder``, starting with ``/`` (``/a/b.txt`` for ``folder/a/b.txt``)."""
-    # _metadata.file_path is a URI (file:/..., s3a://bucket/...): keep what follows the folder
+    # _metadata.file_path is a URI (file:/..., s3a://bucket/...): decode it and keep what follows the folder.
+    # A plus sign stands for itself there, not for a space.
+    path = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
     base = folder.split(":", 1)[-1].strip("/")
-    return F.substring_index(path_col, base, -1)
+    return F.substring(path, F.locate(base, path) + len(base), F.length(path))
 
 
 #: Largest per-split offset table sent to every task (rows of four small columns, about 60 MB).

@@ -31,18 +31,18 @@ class SeqSlice(InputPartition):
         self.hi = hi
 
 
-def _upper_bound(path: str, column: str) -> int:
-    """One past the largest value of ``column``, from Parquet row-group statistics."""
+def _bounds(path: str, column: str) -> tuple[int, int]:
+    """The smallest value of ``column`` and one past the largest, from Parquet row-group statistics."""
     import pyarrow.dataset as ds
 
-    top = None
+    found = []
     for frag in ds.dataset(path, format="parquet").get_fragments():
         for rg in frag.row_groups:
             stats = rg.statistics.get(column) if rg.statistics else None
             if stats is None or stats.get("max") is None:
-                raise ValueError(f"no statistics for {column!r} in {frag.path}; pass the 'end' option")
-            top = stats["max"] if top is None else max(top, stats["max"])
-    return 0 if top is None else int(top) + 1
+                raise ValueError(f"no statistics for {column!r} in {frag.path}; pass the 'start' and 'end' options")
+            found += [stats["min"], stats["max"]]
+    return (int(min(found)), int(max(found)) + 1) if found else (0, 0)
 
 
 def _slices(lo: int, hi: int, parts: int) -> list[SeqSlice]:
@@ -64,13 +64,13 @@ class _Options:
     def __init__(self, options: dict, schema) -> None:
         self.path = options["path"]
         self.column = options.get("seqColumn", "seq")
-        self.start = int(options.get("start", "0"))
+        self.start = int(options["start"]) if "start" in options else _bounds(self.path, self.column)[0]
         self.end = int(options["end"]) if "end" in options else None
         self.parts = int(options.get("numPartitions", "8"))
         self.names = [f.name for f in schema.fields]
 
     def upper(self) -> int:
-        return self.end if self.end is not None else _upper_bound(self.path, self.column)
+        return self.end if self.end is not None else _bounds(self.path, self.column)[1]
 
 
 class SeqRangeStreamReader(DataSourceStreamReader):
@@ -129,16 +129,16 @@ def register_seq_range_source(spark: SparkSession) -> None:
 
 
 def seq_range_stream(
-    spark: SparkSession, path: str, end: int | None = None, start: int = 0, num_partitions: int = 8
+    spark: SparkSession, path: str, end: int | None = None, start: int | None = None, num_partitions: int = 8
 ):
     """A stream of ``path``'s rows in ``seq`` ranges (see module docstring)."""
     register_seq_range_source(spark)
     reader = (
         spark.readStream.format("seq_range")
         .option("path", path)
-        .option("start", str(start))
         .option("numPartitions", str(num_partitions))
     )
-    if end is not None:
-        reader = reader.option("end", str(end))
+    for name, bound in (("start", start), ("end", end)):
+        if bound is not None:
+            reader = reader.option(name, str(bound))
     return reader.load()

@@ -127,7 +127,8 @@ def in_training_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
     whole = F.filter("passes", lambda p: 2 * p["words"] >= F.col("size"))
     passes = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(whole).alias("passes"))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    rows = rows.join(passes, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    # The passes grow with the corpus, so they are merged with it at every size, never broadcast.
+    rows = rows.join(passes.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
     return (
         rows.select("row", "taken_id", F.explode("passes.position").alias("position"))
         .orderBy("position", "taken_id")

@@ -209,7 +209,8 @@ def one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """
     classes = staged(classes.select("doc_id", "component_id"), "classes")
     copies = classes.where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # The ids grow with the corpus, so they are merged with it at every size, never broadcast.
+    kept = docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
     repeated = classes.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept

@@ -11,9 +11,9 @@ de-duplicated on those columns first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -53,10 +53,10 @@ def consumed(records: DataFrame, topic: str = SOURCE_TOPIC, dedupe: bool = True)
     return topic_records(records, topic, dedupe=dedupe)
 
 
-def parsed_records(records: DataFrame) -> DataFrame:
-    """``partition, offset, raw, id, timestamp, temperature, valid`` for each consumed record."""
-    bodies = record_bodies(records)
-    return bodies.select("partition", "offset", "raw", F.inline(F.array(parse_reading(F.col("body")))))
+def parsed_records(records: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """``keep`` and ``partition, offset, raw, id, timestamp, temperature, valid`` for each consumed record."""
+    bodies = record_bodies(records, keep)
+    return bodies.select(*(c for c in bodies.columns if c != "body"), F.inline(F.array(parse_reading(F.col("body")))))
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
@@ -227,6 +227,67 @@ def kafka_max_per_sensor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upserted(spark, f"{run}/out/state", "id")
 
 
+def daily_temperatures_job(
+    records: DataFrame, out_path: str, checkpoint: str, dedupe: bool = False
+) -> list[DataStreamWriter]:
+    """Writers of each sensor's daily number of readings and lowest, mean and highest temperature, and of a quarantine.
+
+    The day is the UTC date of the record, not of the reading.  A late record
+    corrects the row of its day, so a day's state is kept for good.  Started
+    again with the same paths, the writers go on where they stopped.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int")).alias("day")
+    parsed = parsed_records(consumed(records, dedupe=dedupe), keep=[day])
+    days = parsed.filter("valid").groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature").alias("lowest"),
+        F.avg("temperature").alias("mean"),
+        F.max("temperature").alias("highest"),
+    )
+    upserts = (
+        days.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/days")
+        .foreachBatch(upsert_writer(f"{out_path}/days"))
+    )
+    return [upserts, append_to_files(_quarantine(parsed), f"{out_path}/quarantine", f"{checkpoint}/quarantine")]
+
+
+def kafka_daily_temperatures_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily temperature history of every sensor, after all records of 'sensor'."""
+    run = new_run_folder(spark, "kafka_daily_temperatures")
+    records = messages_stream(spark, data_dir)
+    run_available(*daily_temperatures_job(records, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    return read_upserted(spark, f"{run}/out/days", ["id", "day"])
+
+
+def reformat_files_job(
+    records: DataFrame, out_path: str, checkpoint: str, dedupe: bool = False
+) -> list[DataStreamWriter]:
+    """Writers of each reading as a formatted line of text files, and of a quarantine.
+
+    This is the reformatting job between folders.  Between topics, run
+    :func:`publish_job` with :func:`reformatted_records` and a broker's sink.
+    Started again with the same paths, the writers go on where they stopped.
+    """
+    parsed = parsed_records(consumed(records, dedupe=dedupe))
+    text = (
+        parsed.filter("valid")
+        .select(render_reading().alias("value"))
+        .writeStream.format("text")
+        .option("path", f"{out_path}/text")
+        .option("checkpointLocation", f"{checkpoint}/text")
+    )
+    return [text, append_to_files(_quarantine(parsed), f"{out_path}/quarantine", f"{checkpoint}/quarantine")]
+
+
+def stream_reformat_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed message files as lines of formatted text, read back from the files written."""
+    run = new_run_folder(spark, "stream_reformat_messages")
+    records = messages_stream(spark, data_dir)
+    run_available(*reformat_files_job(records, f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    return spark.read.option("lineSep", "\n").text(f"{run}/out/text")
+
+
 # -- merging three sources ------------------------------------------------------------------------
 
 MERGED_READINGS_COLUMNS = ["source", "partition", "ref", "id", "timestamp", "temperature"]

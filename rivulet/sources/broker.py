@@ -10,7 +10,9 @@ building here is usable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.messages import decode_lenient, decode_strict, strip_final_newline
@@ -70,9 +72,10 @@ def record_lines(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", decode_lenient(F.col("value")).alias("line"))
 
 
-def record_bodies(records: DataFrame) -> DataFrame:
-    """``partition, offset, body, raw``: the body for parsing (null if null or invalid UTF-8)."""
+def record_bodies(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """``keep`` and ``partition, offset, body, raw``: the body for parsing (null if null or invalid UTF-8)."""
     return records.select(
+        *keep,
         "partition",
         "offset",
         strip_final_newline(decode_strict(F.col("value"))).alias("body"),

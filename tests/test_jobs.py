@@ -11,7 +11,7 @@ from rivulet.functions.readings import shortest_decimal
 from rivulet.operators.keyed import rolling_count, rolling_sum
 from rivulet.plans import broker, lines, readings, streams
 from rivulet.plans.common import LINES_SCHEMA, MESSAGES_SCHEMA
-from rivulet.sinks.tables import append_to_files, read_batch_table
+from rivulet.sinks.tables import append_to_files, read_batch_table, read_upserted
 from rivulet.sources.files import read_text_folder, table_stream
 from rivulet.sources.seq_range import seq_range_stream
 from rivulet.streaming.run import run_available
@@ -134,3 +134,32 @@ def test_seq_ranges_start_at_the_smallest(spark, scratch):
     spark.createDataFrame([(i, "a", 1, 1.0) for i in range(-5, 5)], READINGS_SCHEMA).write.parquet(path)
     run_available(append_to_files(seq_range_stream(spark, path), f"{scratch}/out", f"{scratch}/checkpoint"))
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(-5, 5))
+
+
+def test_daily_history_and_text_files_resume(spark, scratch):
+    day = 86_400
+    bodies = [(b"a,1,5.0", 10), (b"a,1,NaN", 20), (b"a,2,1.5", day), (b"b,1,-2.0", day - 1), (b"a,x,1", 5), (None, 5), (b"a,3,2.5", day + 9)]
+
+    def run(part, first):
+        rows = [(None, v and bytearray(v), "sensor", 0, first + i, t) for i, (v, t) in enumerate(part)]
+        frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, s bigint")
+        frame = frame.select("key", "value", "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"), F.lit(0).alias("timestampType"))
+        frame.union(frame.limit(1)).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        source = table_stream(spark, f"{scratch}/landing", MESSAGES_SCHEMA)
+        run_available(
+            *broker.daily_temperatures_job(source, f"{scratch}/days", f"{scratch}/days-checkpoint", dedupe=True),
+            *broker.reformat_files_job(source, f"{scratch}/text", f"{scratch}/text-checkpoint", dedupe=True),
+        )
+
+    run(bodies[:3], 0)
+    run(bodies[3:], 3)
+    days = read_upserted(spark, f"{scratch}/days/days", ["id", "day"]).collect()
+    got = {(r.id, str(r.day)): (r.readings, r.lowest, str(r["mean"]), str(r.highest)) for r in days}
+    assert got == {
+        ("a", "1970-01-01"): (2, 5.0, "nan", "nan"),
+        ("a", "1970-01-02"): (2, 1.5, "2.0", "2.5"),
+        ("b", "1970-01-01"): (1, -2.0, "-2.0", "-2.0"),
+    }
+    lines_written = [r.value for r in spark.read.text(f"{scratch}/text/text").collect()]
+    assert len(lines_written) == 5 and "SensorReading{id='b', timestamp=1, temperature=-2.0}" in lines_written
+    assert spark.read.parquet(f"{scratch}/text/quarantine").count() == 2

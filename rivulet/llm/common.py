@@ -30,7 +30,10 @@ def plain_words(text: bytes | None) -> list[bytes]:
 
 
 def text_column(fn: Callable[[list[bytes | None]], Sequence], returns: str, column: Column | str) -> Column:
-    """``fn`` applied to batches of UTF-8 texts; it gives one value of type ``returns`` (tuples for structs) per text."""
+    """``fn`` applied to batches of UTF-8 texts.
+
+    It gives one value of type ``returns`` per text, tuples for structs.
+    """
     kind: DataType = _parse_datatype_string(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -62,7 +65,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic model, the intercept last, by Newton steps with a ridge penalty on all but the intercept."""
+    """Weights of a logistic model, the intercept last, by Newton steps with a ridge penalty on the others."""
     counts = np.ones(len(y)) if counts is None else counts
     x = np.column_stack([x, np.ones(len(y))])
     penalty = np.full(x.shape[1], ridge)

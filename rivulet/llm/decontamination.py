@@ -93,7 +93,8 @@ class BenchmarkIndex:
             places = map(self.vocabulary.get, text, [known] * len(text))
             words[end - 1 - len(text) : end - 1] = np.fromiter(places, np.int32, len(text))
         codes, unknown = self.codes[words], np.flatnonzero(words == known)
-        found_at, found_items, change = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(words) + 1, int)
+        found_at, found_items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        change = np.zeros(len(words) + 1, int)
         for n, (hashes, places, bounds, holders) in self.windows.items():
             if n == WINDOW_WORDS:
                 starts = self._candidates(codes, unknown)
@@ -143,7 +144,9 @@ class BenchmarkIndex:
         return np.unique(hits[:, None] - np.arange(GRAMS))
 
 
-def benchmark_indexes(items: Iterable[tuple[object, str | None]], most_words: int = INDEX_WORDS) -> Iterator[BenchmarkIndex]:
+def benchmark_indexes(
+    items: Iterable[tuple[object, str | None]], most_words: int = INDEX_WORDS
+) -> Iterator[BenchmarkIndex]:
     """Indexes of at most ``most_words`` words each; longer items are cut, with overlaps that keep every window."""
     batch: list[tuple[str | None, list[bytes]]] = []
     n = 0
@@ -200,7 +203,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, most_words: int = INDEX
     Documents are read once per index, of which there is one up to ``most_words`` benchmark words.
     """
     indexes = broadcast_indexes(benchmark, most_words)
-    found = [docs.select("doc_id", F.xxhash64("text").alias("hash"), overlap_column("text", i).alias("f")) for i in indexes]
+    text_hash = F.xxhash64("text").alias("hash")
+    found = [docs.select("doc_id", text_hash, overlap_column("text", i).alias("f")) for i in indexes]
     if len(found) == 1:
         return found[0].select("doc_id", "f.*")
     every = found[0]

@@ -137,8 +137,8 @@ def licence_column(text: Column | str, phrases: Mapping[str, str]) -> Column:
             out.append((len(words), starts, sorted(base_labels), sorted(labels), strictest))
         return out
 
-    kind = "struct<n_words:bigint,places:array<bigint>,base_labels:array<string>,labels:array<string>,restriction:double>"
-    return text_column(scan, kind, text)
+    labels = "base_labels:array<string>,labels:array<string>"
+    return text_column(scan, f"struct<n_words:bigint,places:array<bigint>,{labels},restriction:double>", text)
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:

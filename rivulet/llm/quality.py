@@ -102,7 +102,8 @@ def _strength(groups: DataFrame, prior: str) -> float:
 
 def site_posteriors(docs: DataFrame, model: QualityModel, site: str = "source", path: str = "lang") -> DataFrame:
     """``group, site_score, path_score, overall`` for each ``path`` below each ``site``, from all rows of ``docs``."""
-    scored = docs.select(_group(site, path), F.xxhash64(site, F.lit("/")).alias("site_group"), model.probability("text").alias("p"))
+    site_group = F.xxhash64(site, F.lit("/")).alias("site_group")
+    scored = docs.select(_group(site, path), site_group, model.probability("text").alias("p"))
     paths = staged(
         scored.groupBy("group", "site_group").agg(F.sum("p").alias("good"), F.count("*").alias("n")), "quality-paths"
     )
@@ -135,7 +136,9 @@ def judge_quality(docs: DataFrame, model: QualityModel, site: str = "source", pa
     judged like any other, by the classifier's base rate and its site.
     """
     posteriors = site_posteriors(docs, model, site, path)
-    scored = docs.select(F.struct(*docs.columns).alias("document"), _group(site, path), model.probability("text").alias("text_score"))
+    scored = docs.select(
+        F.struct(*docs.columns).alias("document"), _group(site, path), model.probability("text").alias("text_score")
+    )
     odds = _odds(F.col("text_score")) + _odds(F.col("path_score")) - _odds(F.col("overall"))
     judged = scored.join(posteriors, "group").withColumn("score", 1 / (1 + F.exp(-odds)))
     return judged.select(

@@ -55,7 +55,13 @@ def source_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = _mix(table(spark, data_dir, "documents"))
     positions = [F.try_element_at("passes", F.lit(i + 1))["position"] for i in range(MOST_REPEATS)]
     return mix.select(
-        "doc_id", "size", "source_size", "target", "taken", positions[0].alias("position"), positions[1].alias("next_position")
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "taken",
+        positions[0].alias("position"),
+        positions[1].alias("next_position"),
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 

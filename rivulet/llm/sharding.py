@@ -19,7 +19,7 @@ TABLE_SIZE = 65_537
 
 
 def lookup_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
-    """For each slot, the index in ``shards`` of the shard that claimed it; ``size`` must be a prime above their number."""
+    """For each slot, the index of the shard that claimed it; ``size`` must be a prime above their number."""
     if not shards or len(shards) >= size or len(set(shards)) < len(shards):
         raise ValueError("give distinct shards, at least one and fewer than slots")
     if any(size % d == 0 for d in range(2, int(size**0.5) + 1)):

@@ -58,7 +58,11 @@ def token_count(text: Column | str, vocabulary: bytes) -> Column:
 def count_documents(docs: DataFrame, vocabulary: bytes, version: str) -> DataFrame:
     """``doc_id, source, lang, tokenizer_version, tokens`` for every row of ``docs``; other columns are ignored."""
     return docs.select(
-        "doc_id", "source", "lang", F.lit(version).alias("tokenizer_version"), token_count("text", vocabulary).alias("tokens")
+        "doc_id",
+        "source",
+        "lang",
+        F.lit(version).alias("tokenizer_version"),
+        token_count("text", vocabulary).alias("tokens"),
     )
 
 
@@ -85,9 +89,9 @@ def commit_batch(changes: DataFrame, folder: str, batch: int) -> None:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """``source, lang, tokenizer_version, documents, tokens`` over all batches; groups without documents or tokens are left out.
+    """``source, lang, tokenizer_version, documents, tokens`` over all batches.
 
-    A null source or language is a group of its own.
+    Groups left without documents and tokens are not listed.  A null source or language is a group of its own.
     """
     schema = "source string, lang string, tokenizer_version string, documents bigint, tokens bigint, batch bigint"
     sums = spark.read.schema(schema).parquet(folder).groupBy(*GROUPS)

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import fit_logistic, labelled_sample, plain_words, text_column
 
 #: Words known beforehand, by class.
-INSULTS = "clown creep disgusting dumb fool freak idiot jerk liar loser moron pathetic pig scum stupid trash ugly vermin worthless"
+INSULTS = (
+    "clown creep disgusting dumb fool freak idiot jerk liar loser moron pathetic pig scum stupid trash ugly vermin "
+    "worthless"
+)
 THREATS = "beat burn crush destroy hang hurt kill punish shoot smash stab strangle"
 TARGETS = "he her him his she their them they you your yours"
 NEGATIONS = "aren't cannot don't hardly isn't neither never no nobody none nor not without"

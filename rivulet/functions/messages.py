@@ -9,7 +9,10 @@ from rivulet.functions._cols import as_col
 
 
 def decode_lenient(value: Column | str) -> Column:
-    """Decode bytes as UTF-8, each invalid byte becoming U+FFFD; null stays null."""
+    """Decode bytes as UTF-8; null stays null.
+
+    The first bytes of a character that is cut short become one U+FFFD, and so does every other invalid byte.
+    """
     return F.make_valid_utf8(as_col(value).cast("string"))
 
 

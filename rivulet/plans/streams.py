@@ -18,6 +18,8 @@ from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, table_as_str
 from rivulet.plans.readings import LATEST_REDUCE_SQL
 from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.seq_range import seq_range_stream
+from rivulet.streaming.distinct import stream_distinct
+from rivulet.streaming.episodes import stream_warning_episodes
 from rivulet.streaming.rolling import (
     stream_rolling_count,
     stream_rolling_max,
@@ -94,6 +96,59 @@ def stream_split_to_tables_query(spark: SparkSession, data_dir: str) -> DataFram
     return read_batch_table(spark, f"{run}/tables/main")
 
 
+STREAM_WARNING_EPISODES_SQL = """
+WITH r AS (
+  SELECT id, seq, temperature, count(*) FILTER (WHERE temperature < 30) OVER (PARTITION BY id ORDER BY seq) AS lows,
+         count(*) FILTER (WHERE temperature < 30) OVER (PARTITION BY id) AS all_lows
+  FROM sensor_readings WHERE temperature IS NOT NULL)
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS readings,
+       max(temperature) AS temperature, lows < all_lows AS ended
+FROM r WHERE temperature >= 30 GROUP BY id, lows, all_lows
+"""
+
+
+def warning_episodes_job(readings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer upserting the warning episodes that each micro-batch starts, prolongs or ends."""
+    return (
+        stream_warning_episodes(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(upsert_writer(table_path))
+    )
+
+
+def stream_warning_episodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's warning episodes, open ones included, after the whole stream."""
+    run = new_run_folder(spark, "stream_warning_episodes")
+    run_available(warning_episodes_job(readings_stream(spark, data_dir), f"{run}/episodes", f"{run}/checkpoint"))
+    return read_upserted(spark, f"{run}/episodes", "first_seq").select(
+        "id", "first_seq", "last_seq", "readings", "temperature", "ended"
+    )
+
+
+STREAM_DISTINCT_READINGS_SQL = """
+SELECT min(seq) AS seq, id, "timestamp", arg_min_null(temperature, seq) AS temperature
+FROM sensor_readings GROUP BY id, "timestamp", temperature + 0.0
+"""
+
+
+def distinct_readings_job(readings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer appending to a table the readings that never arrived before, in this run or an earlier one."""
+    return (
+        stream_distinct(readings)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(upsert_writer(table_path))
+    )
+
+
+def stream_distinct_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading once, as it first arrived, although some are delivered again."""
+    run = new_run_folder(spark, "stream_distinct_readings")
+    run_available(distinct_readings_job(readings_stream(spark, data_dir), f"{run}/readings", f"{run}/checkpoint"))
+    return read_batch_table(spark, f"{run}/readings")
+
+
 STREAM_SOURCE_CUSTOM_SQL = 'SELECT seq, id, "timestamp", temperature FROM sensor_readings'
 
 

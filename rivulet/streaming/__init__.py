@@ -1,5 +1,7 @@
 """Streaming operators with per-key state, and helpers to run queries."""
 
+from rivulet.streaming.distinct import stream_distinct
+from rivulet.streaming.episodes import stream_warning_episodes
 from rivulet.streaming.rolling import (
     stream_rolling_count,
     stream_rolling_max,
@@ -13,9 +15,11 @@ __all__ = [
     "checkpoint_root",
     "drain",
     "new_run_folder",
+    "stream_distinct",
     "stream_rolling_count",
     "stream_rolling_max",
     "stream_rolling_reduce",
     "stream_rolling_sum",
     "stream_running_word_count",
+    "stream_warning_episodes",
 ]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same
 from rivulet.plans import broker, lines, readings, streams, words
@@ -53,6 +54,8 @@ WITH_SQL = [
     (streams.stream_rolling_reduce_query, readings.ROLLING_REDUCE_SQL),
     (streams.stream_latest_reduce_upsert_query, streams.STREAM_LATEST_REDUCE_SQL),
     (streams.stream_split_to_tables_query, readings.SPLIT_BY_THRESHOLD_SQL),
+    (streams.stream_warning_episodes_query, streams.STREAM_WARNING_EPISODES_SQL),
+    (streams.stream_distinct_readings_query, streams.STREAM_DISTINCT_READINGS_SQL),
     (streams.stream_source_custom_query, streams.STREAM_SOURCE_CUSTOM_SQL),
 ]
 
@@ -71,6 +74,12 @@ def test_query_matches_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 
+def test_file_keywords_match_sql(spark, sf001, con):
+    # The two engines' logarithms differ in the last bit.
+    got = words.file_keywords_query(spark, sf001).withColumn("score", F.round("score", 9))
+    assert_same(got, con, f"SELECT * REPLACE (round(score, 9) AS score) FROM ({words.FILE_KEYWORDS_SQL})")
+
+
 def java_double(x):
     """A JVM Double.toString-style rendering built from Python's shortest repr."""
     if math.isnan(x):

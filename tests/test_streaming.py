@@ -7,7 +7,13 @@ from fixtures import READINGS_SCHEMA
 from helpers import bag
 from rivulet.operators.keyed import rolling_count, rolling_max, rolling_reduce, rolling_sum
 from rivulet.operators.text import tokenize, word_count
-from rivulet.plans.streams import append_to_files, latest_reduce_upserts, split_to_tables
+from rivulet.plans.streams import (
+    append_to_files,
+    distinct_readings_job,
+    latest_reduce_upserts,
+    split_to_tables,
+    warning_episodes_job,
+)
 from rivulet.plans.words import running_word_count_stream, stream_word_totals
 from rivulet.sinks.tables import read_batch_table, read_upserted
 from rivulet.sources.files import table_stream
@@ -143,3 +149,56 @@ def test_running_word_count_with_shared_state_rows(spark, scratch):
         seen[r.word] = seen.get(r.word, 0) + 1
         assert got[(r.line_id, r.pos)] == (r.word, seen[r.word])
     assert len(got) == sum(seen.values())
+
+
+def run_in_two_parts(spark, scratch, job, rows, cuts):
+    """Land ``rows`` in files cut at ``cuts``; run ``job`` after the second file and again, restarted, after the last."""
+    edges = [0, *cuts, len(rows)]
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+        land(spark, f"{scratch}/landing", rows[a:b], f"f{i}")
+        if i == 1 or b == len(rows):
+            source = table_stream(spark, f"{scratch}/landing", READINGS_SCHEMA, max_files_per_trigger=1)
+            run_available(job(source, f"{scratch}/table", f"{scratch}/table-ck"))
+    return f"{scratch}/table"
+
+
+def episodes_of(rows):
+    found, open_ones = [], {}
+    for seq, ident, _, t in rows:
+        if t is None:
+            continue
+        if t < 30:
+            if ident in open_ones:
+                open_ones.pop(ident)[-1] = True
+            continue
+        if ident not in open_ones:
+            open_ones[ident] = [ident, seq, seq, 0, t, False]
+            found.append(open_ones[ident])
+        e = open_ones[ident]
+        e[2], e[3] = seq, e[3] + 1
+        e[4] = t if math.isnan(t) or t > e[4] else e[4]
+    return found
+
+
+def test_warning_episodes_go_on_across_batches_and_restarts(spark, scratch):
+    # Made-up readings: a sensor that stays high across files, one that ends in the next file, one without a null-free row.
+    extra = [(60, "long", 1, 31.0), (61, "brief", 1, 50.0), (62, "none", 1, None), (63, "long", 1, None)]
+    extra += [(64, "long", 1, 35.5), (65, "brief", 1, 3.0), (66, "brief", 1, math.inf), (67, "long", 1, 30.0)]
+    rows = [*ROWS, *extra]
+    path = run_in_two_parts(spark, scratch, warning_episodes_job, rows, (7, 30, 62, 64))
+    got = read_upserted(spark, path, "first_seq")
+    got = got.select("id", "first_seq", "last_seq", "readings", "temperature", "ended").collect()
+    assert bag(got) == bag(map(tuple, episodes_of(rows)))
+    assert ("long", 60, 67, 3, 35.5, False) in map(tuple, got)
+
+
+def test_repeated_readings_are_stored_once(spark, scratch):
+    # Made-up readings: each kind of equal value, repeated within a file and after a restart.
+    kinds = [("a", 1, 0.0), ("a", 1, -0.0), ("a", 1, math.nan), (None, None, None), ("A", 1, 0.0), ("a", 2, 0.0), ("", 1, None)]
+    rows = [(i, *kinds[i * 3 % 7]) for i in range(40)]
+    first = {}
+    for seq, ident, ts, t in rows:
+        first.setdefault((ident, ts, "NaN" if t is not None and math.isnan(t) else t), (seq, ident, ts, t))
+    path = run_in_two_parts(spark, scratch, distinct_readings_job, rows, (4, 6, 20))
+    got = read_batch_table(spark, path).collect()
+    assert bag(got) == bag(first.values()) and len(got) == 6

@@ -1,3 +1,5 @@
+import math
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from fixtures import TEXT_LINES
 from rivulet.functions.text import split_fields, split_words, utf16_length
 from rivulet.operators.keyed import running_word_count
+from rivulet.operators.keywords import keywords
 from rivulet.operators.text import line_fields, tokenize, word_count
 
 
@@ -89,3 +92,16 @@ def test_fields_and_positions(spark):
         (0, 2, "31.25"),
         (1, 0, ""),
     ]
+
+
+def test_keywords_rank_ties_by_word_and_keep_odd_groups(spark):
+    # 16 files: "pair" twice in one of four files scores as much as "once", in one file only: 2 ln 4 = ln 16.
+    lines = [("f00", "pair pair once all"), ("f01", "pair all"), ("f02", "pair all"), ("f03", "pair all")]
+    lines += [(f"f{i:02d}", "all") for i in range(4, 14)] + [(None, "all  all"), ("blank", "   ")]
+    df = spark.createDataFrame(lines, "file_name string, line string").withColumn("word", F.lit("clash"))
+    got = {(r.file_name, r["rank"]): (r.word, r.cnt, round(r.score, 9)) for r in keywords(df, 2).collect()}
+    assert got["f00", 1] == ("once", 1, round(math.log(16), 9))
+    assert got["f00", 2] == ("pair", 2, round(math.log(16), 9))
+    assert got[None, 1] == ("", 1, round(math.log(16), 9)) and got[None, 2][:2] == ("all", 2)
+    assert got["f09", 1][:2] == ("all", 1) and ("f09", 2) not in got and ("blank", 1) not in got
+    assert keywords(df.limit(0)).count() == 0

@@ -28,6 +28,18 @@ def side_output(tagged: DataFrame, tag: str, tag_col: str = "tag") -> DataFrame:
     return tagged.filter(F.col(tag_col) == F.lit(tag))
 
 
+def low_and_high(
+    readings: DataFrame, threshold: float = 30.0, temp_col: str = "temperature"
+) -> tuple[DataFrame, DataFrame]:
+    """Both side outputs, filtered by the temperature itself, so that a scan can skip files and row groups.
+
+    The high side only lets it skip nulls: statistics of files may leave out NaN, which counts as high.
+    """
+    t = F.col(temp_col)
+    known = readings.filter(t.isNotNull())
+    return readings.filter(t < F.lit(threshold)), known.filter(F.isnan(t) | (t >= F.lit(threshold)))
+
+
 def check_same_schema(*inputs: DataFrame) -> None:
     """Refuse inputs whose column names, order or types differ.
 

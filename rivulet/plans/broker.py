@@ -227,6 +227,19 @@ def kafka_max_per_sensor_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_upserted(spark, f"{run}/out/state", "id")
 
 
+KAFKA_DAILY_TEMPERATURES_SQL = f"""
+SELECT id, day, CAST(count(*) AS BIGINT) AS readings, min(temperature) AS lowest,
+       CASE WHEN bool_or(isnan(temperature)) OR (max(temperature) = 'inf' AND min(temperature) = '-inf')
+            THEN 'nan'::DOUBLE ELSE avg(temperature) END AS mean,
+       max(temperature) AS highest
+FROM {PARSED_BODIES_SQL} JOIN (
+  SELECT DISTINCT "partition", "offset",
+         DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000) AS INTEGER) AS day
+  FROM sensor_messages WHERE topic = 'sensor') USING ("partition", "offset")
+WHERE valid GROUP BY id, day
+"""
+
+
 def daily_temperatures_job(
     records: DataFrame, out_path: str, checkpoint: str, dedupe: bool = False
 ) -> list[DataStreamWriter]:

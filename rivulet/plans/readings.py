@@ -21,7 +21,7 @@ from rivulet.operators.keyed import (
     tag_counts,
 )
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
-from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.operators.routing import low_and_high, tag_by_threshold, union_all, warnings_and_normals
 from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, events_as_readings, table
 from rivulet.sinks.broker import broker_records
 from rivulet.streaming.run import new_run_folder
@@ -94,10 +94,7 @@ SELECT seq, id, "timestamp", temperature FROM sensor_readings WHERE temperature
 
 def union_streams_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split readings into low and high inputs and merge them back, duplicates kept."""
-    tagged = tag_by_threshold(readings(spark, data_dir))
-    low = side_output(tagged, "low").select(*READINGS_COLUMNS)
-    high = side_output(tagged, "high").select(*READINGS_COLUMNS)
-    return union_all(low, high)
+    return union_all(*low_and_high(readings(spark, data_dir).select(*READINGS_COLUMNS)))
 
 
 CONNECT_COMAP_SQL = """
@@ -109,8 +106,8 @@ SELECT seq, id, NULL::DOUBLE AS temperature, 'normal' AS status FROM sensor_read
 
 
 def connect_comap(readings_df: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    tagged = tag_by_threshold(readings_df)
-    return warnings_and_normals(side_output(tagged, "high"), side_output(tagged, "low"), keep=keep)
+    low, high = low_and_high(readings_df)
+    return warnings_and_normals(high, low, keep=keep)
 
 
 def connect_comap_query(spark: SparkSession, data_dir: str) -> DataFrame:

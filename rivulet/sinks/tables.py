@@ -75,10 +75,19 @@ def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, key: str | Sequence[str]) -> DataFrame:
-    """The current table of an upsert log: per key, the row of the latest batch."""
+def read_upserted(
+    spark: SparkSession, path: str, key: str | Sequence[str], snapshot: str | None = None
+) -> DataFrame:
+    """The current table of an upsert log: per key, the row of the latest batch.
+
+    With a ``snapshot`` written by :func:`compact_upserts`, only the batches after it are read from the log.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.parquet(path)
+    if snapshot:
+        old = spark.read.parquet(snapshot)
+        last = old.agg(F.max("batch")).first()[0]
+        log = old.unionByName(log if last is None else log.where(F.col("batch") > last))
     values = [c for c in log.columns if c not in (*keys, "batch")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -87,9 +96,9 @@ def read_upserted(spark: SparkSession, path: str, key: str | Sequence[str]) -> D
 def compact_upserts(spark: SparkSession, path: str, key: str | Sequence[str], out_path: str) -> int:
     """Write the current table of an upsert log to ``out_path`` as one snapshot; return its batch id.
 
-    Readers that start from the snapshot only need the log's batches after
-    that id, so reads stay proportional to recent changes.  ``path`` itself
-    is left untouched.
+    Given to :func:`read_upserted`, the snapshot stands for the log's batches
+    up to that id, so reads stay proportional to the table and its recent changes.
+    ``path`` itself is left untouched.
     """
     log = spark.read.parquet(path)
     last = log.agg(F.max("batch")).first()[0]

@@ -80,6 +80,12 @@ def test_file_keywords_match_sql(spark, sf001, con):
     assert_same(got, con, f"SELECT * REPLACE (round(score, 9) AS score) FROM ({words.FILE_KEYWORDS_SQL})")
 
 
+def test_daily_temperatures_match_sql(spark, sf001, con):
+    # A mean depends on the order of its values in the last bits.
+    got = broker.kafka_daily_temperatures_query(spark, sf001).withColumn("mean", F.round("mean", 6))
+    assert_same(got, con, f"SELECT * REPLACE (round(mean, 6) AS mean) FROM ({broker.KAFKA_DAILY_TEMPERATURES_SQL})")
+
+
 def java_double(x):
     """A JVM Double.toString-style rendering built from Python's shortest repr."""
     if math.isnan(x):

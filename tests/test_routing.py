@@ -1,9 +1,11 @@
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fixtures import READINGS_SCHEMA, sensor_rows
-from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.operators.routing import low_and_high, side_output, tag_by_threshold, union_all, warnings_and_normals
 
 
 def test_split_sample(spark):
@@ -47,3 +49,13 @@ def test_threshold_parameter(spark, scratch):
     back = {r.seq: r.tag for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert back == {1: "low", 2: "high", 3: None}
     assert spark.read.parquet(f"{scratch}/out/tag=low").count() == 1
+
+
+def test_sides_filter_in_the_scan_and_keep_nan(spark, scratch):
+    # The statistics of this file's row groups leave out NaN, so that the first seems to hold low readings only.
+    temperatures = [10.0, math.nan, 40.0, 30.0, None, 29.9]
+    pq.write_table(pa.table({"seq": range(6), "temperature": temperatures}), f"{scratch}/r.parquet", row_group_size=2)
+    low, high = low_and_high(spark.read.parquet(f"{scratch}/r.parquet"))
+    assert sorted(r.seq for r in low.collect()) == [0, 5]
+    assert sorted(r.seq for r in high.collect()) == [1, 2, 3]
+    assert "LessThan(temperature,30.0)" in low._jdf.queryExecution().toString()

@@ -15,7 +15,8 @@ def stream_distinct(
 
     Rows are alike if all ``same`` columns agree: null with null, NaN with NaN, -0.0
     with 0.0.  Of several in one micro-batch the lowest by ``order_by`` is returned, unchanged.
-    Write the result in update mode.
+    Write the result in update mode.  The checkpoint keeps one small state row
+    for every distinct row, for good, so use the RocksDB state store.
 
     Streams can drop duplicates by themselves, but then any row of a micro-batch may stay.
     Here a grouping picks the row and remembers in which micro-batches its like arrived,

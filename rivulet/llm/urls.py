@@ -3,6 +3,9 @@
 Strict terms reject a URL alone.  Soft terms are harmless alone and reject it
 only when several different ones occur.  A term counts where it stands alone,
 so ``sex`` isn't found in ``essex``.
+
+A term is written as its forms, parted by spaces, and counts once however many
+of them occur.  A hyphen in a form also stands for ``_``, ``.``, ``+`` or nothing.
 """
 
 from __future__ import annotations
@@ -17,12 +20,50 @@ from rivulet.llm.common import text_column
 
 #: Terms that reject a URL alone.
 STRICT_TERMS = (
-    "cialis", "hentai", "malware", "onlyfans", "phishing", "porn", "porno", "spam", "viagra", "warez", "xvideos", "xxx",
+    # adult sites
+    "porn porno pornos porns pornography", "xxx xxxx", "x-rated", "hentai", "onlyfans", "xvideos", "xhamster", "xnxx",
+    "pornhub", "youporn", "redtube", "brazzers", "chaturbate", "milf milfs", "gangbang gangbangs", "blowjob blowjobs",
+    "handjob handjobs", "cumshot cumshots", "bukkake", "camgirl camgirls cam-girl cam-girls", "call-girl call-girls",
+    "adult-x adult-xx", "adult-chat adult-cam adult-cams adult-dating",
+    "adult-film adult-films adult-movie adult-movies",
+    "adult-site adult-sites adult-content adults-only", "adult-video adult-videos adult-toy adult-toys adult-shop",
+    "sex-chat sex-cam sex-cams", "sex-tape sex-tapes sex-video sex-videos", "sex-shop sex-toy sex-toys",
+    "erotic-massage erotic-massages", "upskirt upskirts", "sugar-daddy sugar-daddies",
+    # medicines sold as spam
+    "viagra", "cialis", "levitra", "kamagra", "no-prescription without-prescription",
+    "penis-enlargement male-enhancement",
+    # pirated software and films
+    "warez", "nulled", "camrip camrips", "putlocker putlockers", "123movies", "fmovies", "piratebay thepiratebay",
+    # fraud, forgeries and advertising networks
+    "malware", "phishing", "spam spams spammer spammers spamming spambot spambots", "hyip hyips",
+    "payday-loan payday-loans", "get-rich-quick make-money-fast", "binary-option binary-options",
+    "bitcoin-doubler crypto-doubler", "replica-watch replica-watches replica-bag replica-bags replica-handbags",
+    "fake-rolex replica-rolex", "link-farm link-farms", "ad-server ad-servers ads-server", "popunder popunders",
+    "ad-track ad-tracker ad-trackers ad-tracking ads-track ads-tracker ads-tracking",
 )
 #: Terms that reject a URL when several different ones occur.
 SOFT_TERMS = (
-    "adult", "bet", "bonus", "casino", "cheap", "crack", "dating", "escort", "farm", "free", "jackpot", "keygen",
-    "loans", "nude", "pharmacy", "pills", "poker", "replica", "sex", "torrent",
+    # adult sites
+    "adult adults", "sex sexe sexo sexy", "nude nudes nudity nudist", "naked nackt nackte desnuda desnudas",
+    "erotic erotica erotik erotico", "escort escorts", "dating", "hookup hookups", "swinger swingers",
+    "fetish fetishes", "bdsm bondage", "webcam webcams", "stripper strippers striptease", "brothel brothels",
+    "boob boobs tits", "pussy pussies", "cock cocks dick dicks", "anal", "cum", "orgasm orgasms", "orgy orgies",
+    "horny", "slut sluts whore whores", "lingerie", "playboy",
+    # gambling
+    "bet bets betting bettor bettors apuesta apuestas wetten sportwetten", "casino casinos kasino", "poker",
+    "jackpot jackpots", "slots", "roulette", "blackjack", "baccarat", "bingo", "lottery lotteries lotto lottos loteria",
+    "gamble gambler gamblers gambling", "wager wagers wagering", "bookmaker bookmakers bookie bookies sportsbook",
+    # medicines
+    "pill pills", "pharmacy pharmacies drugstore drugstores", "sildenafil tadalafil", "steroid steroids",
+    "xanax ambien tramadol phentermine oxycontin", "weight-loss",
+    # pirated software and films
+    "crack cracks cracked", "keygen keygens", "torrent torrents", "serials", "spyware keylogger keyloggers",
+    # money and forgeries
+    "loan loans", "payday", "forex", "airdrop airdrops", "bad-credit", "fast-cash quick-cash easy-money",
+    "replica replicas", "counterfeit counterfeits knockoff knockoffs", "rolex",
+    # lures; winning something and getting it free are one, since "win" also names a system that free programs run on
+    "free gratis gratuit gratuits kostenlos win wins winner winners winning", "bonus bonuses", "cheap cheaper cheapest",
+    "farm farms",
 )
 #: Different soft terms that reject a URL.
 SOFT_LIMIT = 2
@@ -56,19 +97,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 def vocabulary_hits(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> Column:
     """``n_strict, n_soft``: how many different strict and soft terms a URL holds, bounded by no letter or digit."""
-    terms = {t: 1 for t in soft} | {t: 0 for t in strict}
+    terms = {
+        form.replace("-", joint): (kind, term)
+        for kind, listed in ((1, soft), (0, strict))
+        for term in listed
+        for form in term.split()
+        for joint in ("-", "_", ".", "+", "")
+    }
 
     def count(urls: list[bytes | None]) -> list[tuple[int, int]]:
         automaton = ahocorasick.Automaton()
-        for term, kind in terms.items():
-            automaton.add_word(term, (term, kind))
+        for form, (kind, term) in terms.items():
+            automaton.add_word(form, (len(form), kind, term))
         automaton.make_automaton()
         out = []
         for url in urls:
             text = (url or b"").lower().decode("utf-8", "replace")
             found: tuple[set[str], set[str]] = (set(), set())
-            for end, (term, kind) in automaton.iter(text):
-                start = end + 1 - len(term)
+            for end, (length, kind, term) in automaton.iter(text):
+                start = end + 1 - length
                 if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
                     found[kind].add(term)
             out.append((len(found[0]), len(found[1])))

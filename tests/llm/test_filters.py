@@ -24,7 +24,8 @@ from tests.llm.test_decontamination import words_of
         ("http://cheap-pills.org/", ("cheap-pills.org", "/", None, "block")),
         ("http://cheap.org/cheap", ("cheap.org", "/cheap", None, "allow")),
         ("http://essex.org/porn", ("essex.org", "/porn", None, "block")),
-        ("http://a.org?casinos=1#bet", ("a.org", "", None, "allow")),
+        ("http://a.org?casinos=1#bet", ("a.org", "", None, "block")),
+        ("http://a.org?casinosx=1#bet", ("a.org", "", None, "allow")),
         ("http://xxx\n.org/a\nb", ("xxx\n.org", "/a\nb", None, "block")),
     ],
 )
@@ -34,6 +35,23 @@ def test_urls(spark, url, want):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_vocabulary(spark):
+    """Made-up URLs: unwanted ones in several word forms, and clean ones that hold one term or parts of terms."""
+    unwanted = [
+        "free-bets.org", "casino-win.org", "casinos.org/winners", "a.org/betting/bonuses", "slots.org/roulette", "x-rated.org",
+        "adult_videos.org", "a.org/sexcams/1", "nudes.org/webcams", "a.org/replica.watches", "payday-loans.org", "cheapest.org/pill",
+        "torrents.org/cracked", "ads-tracker.org", "a.org/viagra+no+prescription",
+    ]
+    clean = [
+        "library.org/young-adult/books", "a.org/bet/bets/betting", "a.org/free/win/setup.exe", "essex.org/cocktails",
+        "farms.org/winter", "scunthorpe.org/analysis", "a.org/adult-education?ref=x", "bank.org/loan/loans", "a.org/document/title",
+        "bird.org/great-tits", "a.org/summa-cum-laude", "track.org/parcel", "a.org/alphabets",
+    ]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(unwanted + clean)], "page_id long, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages).collect()}
+    assert [u for i, u in enumerate(unwanted + clean) if verdicts[i] != ("block" if i < len(unwanted) else "allow")] == []
+
+
 def places(text, phrases):
     words = words_of(text)
     each = [(i, p) for p in phrases for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]

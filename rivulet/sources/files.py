@@ -84,18 +84,23 @@ def table_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the rows of files landing in ``folder``.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each
-    micro-batch and so the state work per key per batch.  Files already read
-    are recorded in the query's checkpoint and skipped after a restart.
+    Files are taken oldest first; ``max_bytes_per_trigger`` or
+    ``max_files_per_trigger``, of which Spark takes only one, bounds each
+    micro-batch and so the state work per key per batch.  A file is never split
+    between batches.  Files already read are recorded in the query's checkpoint
+    and skipped after a restart.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(folder)
 
 

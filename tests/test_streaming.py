@@ -7,6 +7,7 @@ from fixtures import READINGS_SCHEMA
 from helpers import bag
 from rivulet.operators.keyed import rolling_count, rolling_max, rolling_reduce, rolling_sum
 from rivulet.operators.text import tokenize, word_count
+from rivulet.plans import common
 from rivulet.plans.streams import (
     append_to_files,
     distinct_readings_job,
@@ -38,6 +39,22 @@ def land(spark, folder, rows, name):
     os.replace(os.path.join(tmp, part), os.path.join(folder, f"{name}.parquet"))
 
 
+def test_table_streams_bound_batches_by_size(spark, scratch, monkeypatch):
+    folder = f"{scratch}/readings.parquet"
+    for i in range(4):
+        land(spark, folder, ROWS[15 * i : 15 * i + 15], f"f{i}")
+        os.utime(f"{folder}/f{i}.parquet", (1000 + i, 1000 + i))
+    size = max(os.path.getsize(f"{folder}/f{i}.parquet") for i in range(4))
+    monkeypatch.setattr(common, "BYTES_PER_BATCH", 2 * size, raising=False)
+    batches = []
+    stream = stream_rolling_count(common.table_as_stream(spark, scratch, "readings", READINGS_SCHEMA))
+    run_available(
+        stream.writeStream.option("checkpointLocation", f"{scratch}/ck").foreachBatch(lambda df, _: batches.append(df.collect()))
+    )
+    assert [len(b) for b in batches if b] == [30, 30]
+    assert bag(sum(batches, [])) == bag(rolling_count(spark.createDataFrame(ROWS, READINGS_SCHEMA)).collect())
+
+
 def test_rolling_stream_equals_batch_across_batches_and_restart(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, landing, ROWS[:20], "f1")

@@ -10,6 +10,7 @@ the step from a document's total to a score.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -141,13 +142,10 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         for text in texts:
             words = plain_words(text)
             each = set(zip(words, [b"", *words]))
-            out.append([(w.decode("utf-8", "replace"), hash_of(before)) for w, before in each])
+            out.append([(w.decode("utf-8", "replace"), zlib.crc32(before)) for w, before in each])
         return out
 
-    def hash_of(word: bytes) -> int:
-        return int.from_bytes(word[-4:], "big") % 4096
-
-    context = text_column(pairs, "array<struct<word:string,before:int>>", "text")
+    context = text_column(pairs, "array<struct<word:string,before:bigint>>", "text")
     seen = sample.select("label", F.explode(context).alias("p")).groupBy("p.word", "p.before").agg(
         F.max("label").alias("toxic"), F.min("label").alias("clean")
     )

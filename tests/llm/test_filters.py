@@ -123,6 +123,13 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert found.get((0, 1), 0) / found[0, 0] < 0.01
 
 
+def test_insults_are_learned_from_neighbours_that_end_alike(spark):
+    """Made-up texts with a made-up insult, each time after another word with the same ending."""
+    rows = [(f"{w}ing gronk", 1) for w in "bak box cod cook danc draw fish mow paint sail sing walk".split()]
+    sample = spark.createDataFrame(rows + [("a quiet day", 0)] * len(rows), "text string, label int")
+    assert set(toxicity.learn_insults(sample)) == {"gronk", *toxicity.INSULTS.split()}
+
+
 def test_toxicity_without_labels(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(odd_documents, labels)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
@@ -52,6 +52,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column], most: int) -> DataFrame:
+    """The first ``most`` rows of each group in ``order``, with ``rank`` (bigint, from 1).
+
+    The rows are sorted in ranges and each range ranked by itself, so that a large group doesn't fill one task.
+    """
+    dealt = df.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id())
+    dealt = staged(dealt, "ranges")
+    sizes = dealt.groupBy(*group, "range").agg(F.count("*").alias("rows"))
+    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*group, "range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order))
+    rows = dealt.join(before.where(F.col("before") < most), [*group, "range"])
+    rows = rows.withColumn("rank", F.col("before") + within).where(F.col("rank") <= most)
+    return rows.drop("range", "before")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``doc_id, text, label`` of at most ``most`` labelled documents, chosen by a hash of the id.
 

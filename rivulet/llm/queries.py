@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, licenses, mixing, quality, sharding, simhash, tokens, topk, toxicity, urls
+from rivulet.llm import (
+    decontamination,
+    divergence,
+    licenses,
+    mixing,
+    phrases,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    topk,
+    toxicity,
+    urls,
+)
 from rivulet.llm.common import staged
 from rivulet.plans.common import table
 from rivulet.streaming.run import new_run_folder
@@ -133,6 +147,28 @@ def benchmark_overlap_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collocations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of up to five words that stand together far more often than chance would have it."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def source_divergence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms that mark out each source."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, in passages of 400 bytes or more, and a digest of the rest."""
+    found = repeats.without_repeats(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those of poor quality."""
     return quality.good_documents(docs, quality.fit_quality(docs, table(spark, data_dir, "labels")))

@@ -51,7 +51,8 @@ def source_targets(sources: DataFrame, share: float, most_repeats: int) -> DataF
 def _position(demand: Column, target: Column) -> Column:
     """Time from 0 to 1 at which a source has given ``demand`` words: the inverse of its integrated weight."""
     start, end = F.col("start_weight"), F.col("end_weight")
-    area = F.least(demand / target, F.lit(1.0)) * (start + end) / 2
+    # A source without words has no demand to invert.
+    area = F.least(F.try_divide(demand, target), F.lit(1.0)) * (start + end) / 2
     root = F.sqrt(F.greatest(start * start + 2 * (end - start) * area, F.lit(0.0)))
     return F.when(start + root > 0, 2 * area / (start + root)).otherwise(F.lit(0.0))
 

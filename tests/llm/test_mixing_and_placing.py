@@ -60,6 +60,14 @@ def test_odd_documents_mix(spark, odd_documents, no_documents):
     assert mixing.in_training_order(no_documents, empty).count() == 0
 
 
+def test_sources_without_words_are_taken_0_times(spark):
+    rows = [(1, "a b c", "full"), (2, None, "silent"), (3, "", "silent"), (4, " \n", None)]
+    for some in (rows, rows[1:]):
+        docs = spark.createDataFrame(some, "doc_id long, text string, source string")
+        mix = mixing.mix_sources(docs, mixing.alternating_schedule(docs, (3, 1, 2)), 1.5, 2)
+        assert {r["doc_id"]: (r["size"], r["taken"]) for r in mix.collect()} == {i: (3, 5) if i == 1 else (0, 0) for i, *_ in some}
+
+
 def test_a_rising_source_comes_late(spark):
     docs = spark.createDataFrame([(i, "a b c", "up" if i % 2 else "down") for i in range(400)], "doc_id long, text string, source string")
     schedule = spark.createDataFrame([("up", 0.0, 2.0), ("down", 2.0, 0.0)], "source string, start_weight double, end_weight double")

@@ -78,12 +78,21 @@ def _text_or_null(c: Column) -> Column:
 def shortest_decimal(number: Column) -> Column:
     """The shortest decimal that reads back to the same double, as text in the JVM style.
 
-    Some JVMs write surplus digits where they use an exponent, so 15 and 16 digits are tried first there.
+    Some JVMs write surplus digits where they use an exponent, so fewer are tried first there.  Between 2^53 and 2^63,
+    where that is common, doubles are whole numbers and are rounded from their exact value.
     """
     plain = number.cast("string")
+    whole = F.when(F.abs(number).between(2.0**53, 2.0**63 - 1024), F.abs(number)).cast("bigint").cast("decimal(19,0)")
     tries = []
-    for digits in (15, 16):
-        text = F.format_string(f"%.{digits - 1}E", number)
+    for digits in (15, 16, 17):
+        dropped = F.greatest(F.length(whole.cast("string")) - digits, F.lit(0))
+        unit = F.element_at(F.array(*(F.lit(10**i) for i in range(5))), dropped + 1).cast("decimal(5,0)")
+        kept = F.call_function("div", 2 * whole + unit, 2 * unit).cast("string")
+        exact = F.concat(
+            F.when(number < 0, "-").otherwise(""), F.left(kept, F.lit(1)), F.lit("."), F.substr(kept, F.lit(2)),
+            F.lit("E"), (F.length(kept) - 1 + dropped).cast("string"),
+        )
+        text = F.coalesce(exact, F.format_string(f"%.{digits - 1}E", number))
         # 8.41000000000000E+21 becomes 8.41E21
         short = F.regexp_replace(F.regexp_replace(text, r"(\.\d+?)0*E", "$1E"), r"E\+?(-?)0*(\d)", "E$1$2")
         tries.append(F.when(text.try_cast("double") == number, short))

@@ -1,8 +1,10 @@
 import math
+import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rivulet.functions.readings import parse_reading, render_reading, temperature_tag
+from rivulet.functions.readings import parse_reading, render_reading, shortest_decimal, temperature_tag
 
 
 def parse(spark, lines):
@@ -73,6 +75,26 @@ def test_render_numbers_and_nulls(spark):
     assert got[11] == "SensorReading{id=' 'q' ', timestamp=2, temperature=1.5}"
 
 
+def jvm_style(number):
+    """Python's shortest digits, written as the JVM writes them."""
+    sign, digits, exponent = Decimal(repr(number)).normalize().as_tuple()
+    text, exponent = "".join(map(str, digits)), exponent + len(digits) - 1
+    if -3 <= exponent < 7:
+        plain = f"{Decimal(repr(number)).normalize():f}"
+        return plain if "." in plain else f"{plain}.0"
+    return f"{'-' * sign}{text[0]}.{text[1:] or '0'}E{exponent}"
+
+
+def test_decimals_are_the_shortest_at_every_magnitude(spark):
+    rng = random.Random(9)
+    numbers = [rng.choice([-1, 1]) * rng.uniform(1, 10) * 10.0 ** rng.randint(-300, 299) for _ in range(20_000)]
+    numbers += [rng.uniform(1e16, 1e19) for _ in range(20_000)] + [rng.uniform(1e-3, 1e7) for _ in range(20_000)]
+    numbers += [1.4088238612747942e17, 2.0**60, 1e23, 9007199254740993e4]
+    df = spark.createDataFrame([(n,) for n in numbers], "n double")
+    wrong = [(r[0], r[1]) for r in df.select("n", shortest_decimal(F.col("n"))).collect() if r[1] != jvm_style(r[0])]
+    assert not wrong, (len(wrong), wrong[:5])
+
+
 def test_tags(spark):
     df = spark.createDataFrame([(29.99,), (30.0,), (math.nan,), (None,), (math.inf,)], "t double")
     got = [r[0] for r in df.select(temperature_tag(F.col("t"))).collect()]

@@ -8,6 +8,8 @@ through their log, ``foreachBatch`` outputs overwrite their own
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +22,7 @@ from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_bat
 from rivulet.sources.seq_range import seq_range_stream
 from rivulet.streaming.distinct import stream_distinct
 from rivulet.streaming.episodes import stream_warning_episodes
+from rivulet.streaming.fold import Fold, Record, stream_rolling_fold
 from rivulet.streaming.rolling import (
     stream_rolling_count,
     stream_rolling_max,
@@ -61,6 +64,30 @@ def stream_rolling_sum_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rolling(spark, data_dir, "stream_rolling_sum", stream_rolling_sum)
 
 
+def smoothing(weight: float = 0.1) -> Fold:
+    """A fold whose field ``smoothed`` follows the temperature, each finite one counting with ``weight``."""
+
+    def smooth(result: Record | None, new: Record) -> Record:
+        before, t = result and result["smoothed"], new["temperature"]
+        if t is None or not math.isfinite(t):
+            return {"smoothed": before}
+        return {"smoothed": t if before is None else (1 - weight) * before + weight * t}
+
+    return smooth
+
+
+def fold_job(readings: DataFrame, fold: Fold, result: str, out_path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer appending every reading with its sensor's result of a user's fold; started again, it goes on from there."""
+    return append_to_files(stream_rolling_fold(readings, fold, result), out_path, checkpoint)
+
+
+def stream_smoothed_temperatures_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every streamed reading, its sensor's temperature smoothed over all readings so far."""
+    run = new_run_folder(spark, "stream_smoothed_temperatures")
+    run_available(fold_job(readings_stream(spark, data_dir), smoothing(), "smoothed double", f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out").select("seq", "id", "timestamp", "smoothed")
+
+
 def latest_reduce_upserts(readings: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """A writer upserting, per micro-batch, the sensors it touched: last-arrived timestamp and maximum."""
     return (

@@ -2,6 +2,7 @@
 
 from rivulet.streaming.distinct import stream_distinct
 from rivulet.streaming.episodes import stream_warning_episodes
+from rivulet.streaming.fold import folding, stream_rolling_fold
 from rivulet.streaming.rolling import (
     stream_rolling_count,
     stream_rolling_max,
@@ -14,9 +15,11 @@ from rivulet.streaming.run import checkpoint_root, drain, new_run_folder
 __all__ = [
     "checkpoint_root",
     "drain",
+    "folding",
     "new_run_folder",
     "stream_distinct",
     "stream_rolling_count",
+    "stream_rolling_fold",
     "stream_rolling_max",
     "stream_rolling_reduce",
     "stream_rolling_sum",

@@ -14,16 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import staged
-from rivulet.llm.sieve import passes, sieve
+from rivulet.llm.sieve import KnownWords, sieve
 
 #: Sources and terms along the edges of a cell: a task holds two blocks of sources by one of terms.
-SOURCES_PER_BLOCK, TERMS_PER_BLOCK = 16, 1 << 11
+SOURCES_PER_BLOCK, TERMS_PER_BLOCK = 32, 1 << 11
 #: A share of 1, in whole numbers.
 UNIT = 1_000_000_000
 #: Counts are handed on once a task has so many of them.
@@ -43,20 +42,22 @@ def _counts(docs: DataFrame, common: Broadcast | None = None) -> DataFrame:
     With ``common``: how often each source has a term that may be common, and a row with an empty term for each source.
     """
 
+    known: dict[str, KnownWords] = {}
+
     def handed_on(counts: dict[tuple[str, str], Counter]) -> pa.RecordBatch:
-        rows = [(*group, term, n) for group, found in counts.items() for term, n in found.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _COUNTS)], schema=_COUNTS)
-
-    def add(lang: str, source: str, terms: list[bytes], counts: dict[tuple[str, str], Counter]) -> None:
-        if common is None:
-            counts[lang, ""].update(set(terms))
-            return
-        key = f"{lang} ".encode()
-        found = counts[lang, source]
-        found[b""] = 0
-        for term, n in Counter(terms).items():
-            if term in found or passes(common.value, xxhash.xxh64_intdigest(key + term, 42)):
-                found[term] += n
+        langs, sources, terms, numbers = [], [], [], []
+        for (lang, source), found in counts.items():
+            if common is not None:
+                if lang not in known:
+                    known[lang] = KnownWords(lang, common)
+                may = known[lang]
+                found = {term: n for term, n in found.items() if may[term]} | {b"": 0}
+            langs += [lang] * len(found)
+            sources += [source] * len(found)
+            terms += found.keys()
+            numbers += found.values()
+        columns = (langs, sources, terms, numbers)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTS)], schema=_COUNTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
@@ -64,14 +65,17 @@ def _counts(docs: DataFrame, common: Broadcast | None = None) -> DataFrame:
         for batch in batches:
             for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
                 terms = terms_of(text)
-                add(lang, source, terms, counts)
+                if common is None:
+                    counts[lang, ""].update(set(terms))
+                else:
+                    counts[lang, source].update(terms)
                 seen += len(terms)
                 if seen > _MOST_HELD:
                     seen = 0
                     if sum(map(len, counts.values())) > _MOST_HELD:
                         yield handed_on(counts)
                         counts.clear()
-        if any(counts.values()):
+        if counts:
             yield handed_on(counts)
 
     found = docs.mapInArrow(run, "lang string, source string, term string, n bigint")
@@ -88,6 +92,14 @@ def _difference(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def _differences(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """:func:`_difference` of whole arrays."""
+    squares, sums = (p - q) ** 2, p + q
+    if squares.size and squares.max() < 1 << 53:  # floating-point division is as exact here, and much faster
+        return np.floor(squares / sums).astype(np.int64)
+    return squares // sums
+
+
 def _cell(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
     """What one block of terms adds to the divergence of each pair of sources from two blocks."""
     lang, first, second, _ = (k.as_py() for k in key)
@@ -99,7 +111,7 @@ def _cell(key: tuple[pa.Scalar, ...], slices: pa.Table) -> pa.Table:
     for i in (i for i, block in enumerate(blocks) if block == first):
         others = [j for j, block in enumerate(blocks) if block == second and (first != second or j > i)]
         p, q = shares[i], shares[others]
-        values = ((p - q) ** 2 // (p + q)).sum(axis=1)
+        values = _differences(p, q).sum(axis=1)
         pairs += [(lang, sources[i], sources[j], value) for j, value in zip(others, values.tolist())]
     return pa.Table.from_pylist([dict(zip(_PAIRS.names, pair)) for pair in pairs], _PAIRS)
 

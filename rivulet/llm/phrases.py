@@ -3,8 +3,8 @@
 A task keeps one counter (a stripe) per prefix; stripes of all tasks are merged
 element by element.  The merged stripes hold everything a phrase is judged by:
 its own count, those of its parts, and those of the phrases that extend it.  A
-phrase can only be frequent if its shorter parts are, so longer phrases are
-counted only where all their word pairs are frequent.
+phrase can only be frequent if its parts are.  So pairs are counted by their
+hashes first, and stripes filled only where every two words may be a frequent pair.
 """
 
 from __future__ import annotations
@@ -13,23 +13,23 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import ranked, staged
-from rivulet.llm.sieve import passes, sieve
+from rivulet.llm.sieve import KnownWords, sieve, which_pass
 
 #: Longest phrase, in words.
 MAX_WORDS = 5
-#: Counters are handed on once a task has so many of them, and known words forgotten.
+#: Counters are handed on once a task has so many of them.
 _MOST_HELD = 400_000
 _STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("stripe", pa.map_(pa.string(), pa.int64()))])
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_END = bytes.maketrans(_ENDS, b"." * len(_ENDS))
-_FREQUENT_PAIRS = re.compile(b"\x01{2,}")
+_PAIRS_IN_A_ROW = re.compile(b"\x01+")
 
 Stripes = dict[tuple[str, bytes], Counter]
 
@@ -39,19 +39,24 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_TO_END).replace(b".", b" . ").split()
 
 
-class _Known(dict):
-    """For each word or word pair of a language, whether it may be frequent; worked out when first asked for."""
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """A hash for each word and the next, 0 where one of them is rare."""
+    a, b = words[:-1], words[1:]
+    mixed = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xD6E8FEB86659FD93)
+    return np.where((a != 0) & (b != 0), mixed ^ mixed >> np.uint64(32) | np.uint64(1 << 63), np.uint64(0))
 
-    def __init__(self, lang: str, frequent: Broadcast):
-        self.lang, self.bits = lang.encode(), frequent.value
 
-    def __missing__(self, words: bytes | tuple[bytes, bytes]) -> bool:
-        if len(self) > _MOST_HELD:
-            self.clear()
-        text = words if isinstance(words, bytes) else b" ".join(words)
-        known = text != b"." and passes(self.bits, xxhash.xxh64_intdigest(self.lang + b" " + text, 42))
-        self[words] = known
-        return known
+class _WordHashes:
+    """Texts as arrays of word hashes, 0 for rare words and for the ends of pieces."""
+
+    def __init__(self, frequent: Broadcast):
+        self.frequent, self.known = frequent, {}
+
+    def of(self, lang: str, words: list[bytes]) -> np.ndarray:
+        if lang not in self.known:
+            self.known[lang] = KnownWords(lang, self.frequent)
+            self.known[lang][b"."] = 0
+        return np.fromiter(map(self.known[lang].__getitem__, words), np.uint64, len(words))
 
 
 def _single_words(lang: str, words: list[bytes], stripes: Stripes) -> None:
@@ -59,36 +64,44 @@ def _single_words(lang: str, words: list[bytes], stripes: Stripes) -> None:
     del stripes[lang, b""][b"."]
 
 
-def _pairs(frequent_words: Broadcast) -> Callable[[str, list[bytes], Stripes], None]:
-    known: dict[str, _Known] = {}
+def _longer(frequent_words: Broadcast, frequent_pairs: Broadcast, max_words: int):
+    """Counts the phrases in which every two words may be a frequent pair."""
+    hashes = _WordHashes(frequent_words)
 
     def count(lang: str, words: list[bytes], stripes: Stripes) -> None:
-        if lang not in known:
-            known[lang] = _Known(lang, frequent_words)
-        usual = [w if k else None for w, k in zip(words, map(known[lang].__getitem__, words))]
-        for a, b in zip(usual, usual[1:]):
-            if a and b:
-                stripes[lang, a][b] += 1
+        pairs = _pairs(hashes.of(lang, words))
+        usual = (which_pass(frequent_pairs.value, pairs) & (pairs != 0)).tobytes()
+        for run in _PAIRS_IN_A_ROW.finditer(usual):
+            end = run.end() + 1
+            for i in range(run.start(), end - 1):
+                prefix = words[i]
+                for word in words[i + 1 : min(i + max_words, end)]:
+                    stripes[lang, prefix][word] += 1
+                    prefix += b" " + word
 
     return count
 
 
-def _longer(frequent_words: Broadcast, frequent_pairs: Broadcast, max_words: int):
-    known: dict[str, tuple[_Known, _Known]] = {}
+def _pair_counts(frequent_words: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size = _WordHashes(frequent_words), [], 0
 
-    def count(lang: str, words: list[bytes], stripes: Stripes) -> None:
-        if lang not in known:
-            known[lang] = _Known(lang, frequent_words), _Known(lang, frequent_pairs)
-        single, pair = known[lang]
-        usual = list(map(single.__getitem__, words))
-        both = bytes(a and b and pair[p] for a, b, p in zip(usual, usual[1:], zip(words, words[1:])))
-        for run in _FREQUENT_PAIRS.finditer(both):
-            first, end = run.start(), run.end() + 1
-            for i in range(first, end - 2):
-                for j in range(i + 2, min(i + max_words, end)):
-                    stripes[lang, b" ".join(words[i:j])][words[j]] += 1
+        def counted() -> pa.RecordBatch:
+            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "f"])
 
-    return count
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                pairs = _pairs(hashes.of(lang, split_words(text)))
+                held.append(pairs[pairs != 0])
+                size += len(held[-1])
+                if size > 10 * _MOST_HELD:
+                    yield counted()
+                    held, size = [], 0
+        if size:
+            yield counted()
+
+    return run
 
 
 def _handed_on(stripes: Stripes) -> pa.RecordBatch:
@@ -126,10 +139,6 @@ def _merged(docs: DataFrame, count: Callable[[str, list[bytes], Stripes], None])
     return cells.groupBy("lang", "prefix", "next").agg(F.sum("f").alias("f"))
 
 
-def _key(*words: str) -> Column:
-    return F.xxhash64(F.concat_ws(" ", "lang", *words))
-
-
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``max_words`` words that occur ``min_count`` times or more, and each language's number of words.
 
@@ -138,10 +147,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int = MAX_WORDS
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     single = staged(_merged(texts, _single_words), "words")
     often = F.col("f") >= min_count
-    words = sieve(single.where(often), _key("next"))
-    pairs = staged(_merged(texts, _pairs(words)).where(often), "pairs")
-    longer = _merged(texts, _longer(words, sieve(pairs, _key("prefix", "next")), max_words)).where(often)
-    every = single.where(often).unionByName(pairs).unionByName(longer)
+    words = sieve(single.where(often), F.xxhash64(F.concat_ws(" ", "lang", "next")))
+    pairs = texts.mapInArrow(_pair_counts(words), "pair bigint, f bigint").groupBy("pair").agg(F.sum("f").alias("f"))
+    longer = _merged(texts, _longer(words, sieve(pairs.where(often), F.col("pair")), max_words))
+    every = single.unionByName(longer).where(often)
     prefix = F.when(F.col("prefix") == "", F.array().cast("array<string>")).otherwise(F.split("prefix", " "))
     phrases = every.select("lang", F.array_append(prefix, F.col("next")).alias("words"), "f")
     return staged(phrases, "phrases"), single.groupBy("lang").agg(F.sum("f").alias("n"))

@@ -3,13 +3,12 @@
 A task keeps one counter (a stripe) per prefix; stripes of all tasks are merged
 element by element.  The merged stripes hold everything a phrase is judged by:
 its own count, those of its parts, and those of the phrases that extend it.  A
-phrase can only be frequent if its parts are.  So pairs are counted by their
-hashes first, and stripes filled only where every two words may be a frequent pair.
+phrase can only be frequent if its parts are.  So pairs and then triples are
+counted by their hashes first, and stripes filled only from those that may be frequent.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -29,7 +28,6 @@ _MOST_HELD = 400_000
 _STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("stripe", pa.map_(pa.string(), pa.int64()))])
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_END = bytes.maketrans(_ENDS, b"." * len(_ENDS))
-_PAIRS_IN_A_ROW = re.compile(b"\x01+")
 
 Stripes = dict[tuple[str, bytes], Counter]
 
@@ -39,24 +37,29 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_TO_END).replace(b".", b" . ").split()
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash for each word and the next, 0 where one of them is rare."""
-    a, b = words[:-1], words[1:]
+def _joined(parts: np.ndarray) -> np.ndarray:
+    """A hash for each part and the next, such as two words or two overlapping pairs; 0 where either is 0."""
+    a, b = parts[:-1], parts[1:]
     mixed = (a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xD6E8FEB86659FD93)
     return np.where((a != 0) & (b != 0), mixed ^ mixed >> np.uint64(32) | np.uint64(1 << 63), np.uint64(0))
 
 
-class _WordHashes:
-    """Texts as arrays of word hashes, 0 for rare words and for the ends of pieces."""
+class _Hashes:
+    """Texts as hashes of words, of pairs and so on, each 0 where it must be rare."""
 
-    def __init__(self, frequent: Broadcast):
-        self.frequent, self.known = frequent, {}
+    def __init__(self, words: Broadcast, *longer: Broadcast):
+        self.words, self.longer, self.known = words, longer, {}
 
-    def of(self, lang: str, words: list[bytes]) -> np.ndarray:
+    def of(self, lang: str, words: list[bytes]) -> list[np.ndarray]:
+        """The hashes by length, each at the place of its first word; the ends of pieces are 0."""
         if lang not in self.known:
-            self.known[lang] = KnownWords(lang, self.frequent)
+            self.known[lang] = KnownWords(lang, self.words)
             self.known[lang][b"."] = 0
-        return np.fromiter(map(self.known[lang].__getitem__, words), np.uint64, len(words))
+        found = [np.fromiter(map(self.known[lang].__getitem__, words), np.uint64, len(words))]
+        for frequent in self.longer:
+            parts = _joined(found[-1])
+            found.append(np.where(which_pass(frequent.value, parts), parts, np.uint64(0)))
+        return found
 
 
 def _single_words(lang: str, words: list[bytes], stripes: Stripes) -> None:
@@ -64,44 +67,45 @@ def _single_words(lang: str, words: list[bytes], stripes: Stripes) -> None:
     del stripes[lang, b""][b"."]
 
 
-def _longer(frequent_words: Broadcast, frequent_pairs: Broadcast, max_words: int):
-    """Counts the phrases in which every two words may be a frequent pair."""
-    hashes = _WordHashes(frequent_words)
+def _phrases(frequent: list[Broadcast], max_words: int):
+    """Counts the pairs, and the longer phrases of frequent triples, that may be frequent."""
+    hashes = _Hashes(*frequent)
 
     def count(lang: str, words: list[bytes], stripes: Stripes) -> None:
-        pairs = _pairs(hashes.of(lang, words))
-        usual = (which_pass(frequent_pairs.value, pairs) & (pairs != 0)).tobytes()
-        for run in _PAIRS_IN_A_ROW.finditer(usual):
-            end = run.end() + 1
-            for i in range(run.start(), end - 1):
-                prefix = words[i]
-                for word in words[i + 1 : min(i + max_words, end)]:
-                    stripes[lang, prefix][word] += 1
-                    prefix += b" " + word
+        _, pairs, triples = hashes.of(lang, words)
+        triples = (triples != 0).tobytes()
+        for i in np.flatnonzero(pairs).tolist():
+            prefix, at = words[i], i + 1
+            stripes[lang, prefix][words[at]] += 1
+            while at < i + max_words - 1 and triples[at - 1 : at] == b"\x01":
+                prefix, at = prefix + b" " + words[at], at + 1
+                stripes[lang, prefix][words[at]] += 1
 
     return count
 
 
-def _pair_counts(frequent_words: Broadcast):
+def _hash_counts(texts: DataFrame, *frequent: Broadcast) -> DataFrame:
+    """``hash, f``: how often each phrase occurs that is one word longer than ``frequent`` has lengths."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = _WordHashes(frequent_words), [], 0
+        hashes, held, size = _Hashes(*frequent), [], 0
 
         def counted() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "f"])
+            found, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "f"])
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                pairs = _pairs(hashes.of(lang, split_words(text)))
-                held.append(pairs[pairs != 0])
+                found = _joined(hashes.of(lang, split_words(text))[-1])
+                held.append(found[found != 0])
                 size += len(held[-1])
-                if size > 10 * _MOST_HELD:
+                if size > 5 * _MOST_HELD:
                     yield counted()
                     held, size = [], 0
         if size:
             yield counted()
 
-    return run
+    return texts.mapInArrow(run, "hash bigint, f bigint").groupBy("hash").agg(F.sum("f").alias("f"))
 
 
 def _handed_on(stripes: Stripes) -> pa.RecordBatch:
@@ -147,9 +151,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int = MAX_WORDS
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     single = staged(_merged(texts, _single_words), "words")
     often = F.col("f") >= min_count
-    words = sieve(single.where(often), F.xxhash64(F.concat_ws(" ", "lang", "next")))
-    pairs = texts.mapInArrow(_pair_counts(words), "pair bigint, f bigint").groupBy("pair").agg(F.sum("f").alias("f"))
-    longer = _merged(texts, _longer(words, sieve(pairs.where(often), F.col("pair")), max_words))
+    frequent = [sieve(single.where(often), F.xxhash64(F.concat_ws(" ", "lang", "next")))]
+    for _ in ("pairs", "triples"):
+        frequent.append(sieve(_hash_counts(texts, *frequent).where(often), F.col("hash")))
+    longer = _merged(texts, _phrases(frequent, max_words))
     every = single.unionByName(longer).where(often)
     prefix = F.when(F.col("prefix") == "", F.array().cast("array<string>")).otherwise(F.split("prefix", " "))
     phrases = every.select("lang", F.array_append(prefix, F.col("next")).alias("words"), "f")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.functions.readings import parse_reading, render_reading
 from rivulet.operators.keyed import latest_max_and_count
+from rivulet.operators.offsets import offset_audit
 from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
 from rivulet.plans.lines import PARSED_LINES_SQL
 from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, spread, table, table_as_stream
@@ -301,6 +302,25 @@ def stream_reformat_messages_query(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.option("lineSep", "\n").text(f"{run}/out/text")
 
 
+# -- audit of a dump -------------------------------------------------------------------------------
+
+TOPIC_OFFSET_AUDIT_SQL = """
+WITH seen AS (SELECT topic, "partition", "offset", count(*) AS n FROM sensor_messages GROUP BY ALL)
+SELECT topic, "partition", 'missing' AS kind, before + 1 AS first_offset, "offset" - 1 AS last_offset
+FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before FROM seen)
+WHERE "offset" - before > 1
+UNION ALL
+SELECT topic, "partition", 'repeated', min("offset"), max("offset")
+FROM (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM seen WHERE n > 1)
+GROUP BY topic, "partition", run
+"""
+
+
+def topic_offset_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges that a dump of broker records lacks, and those it holds more than once."""
+    return offset_audit(table(spark, data_dir, "sensor_messages"))
+
+
 # -- merging three sources ------------------------------------------------------------------------
 
 MERGED_READINGS_COLUMNS = ["source", "partition", "ref", "id", "timestamp", "temperature"]

@@ -22,6 +22,7 @@ from rivulet.operators.keyed import (
 )
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
 from rivulet.operators.routing import low_and_high, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.operators.spelling import id_spellings
 from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, events_as_readings, table
 from rivulet.sinks.broker import broker_records
 from rivulet.streaming.run import new_run_folder
@@ -207,3 +208,7 @@ def rich_map_partition_query(spark: SparkSession, data_dir: str, num_tasks: int
         num_tasks=num_tasks,
     )
 
+
+def sensor_id_spellings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a sensor id with the sensor it stands for and its number of readings."""
+    return id_spellings(table(spark, data_dir, "sensor_readings"))

@@ -196,7 +196,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: every text without the passages that occur again, in it or in another.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Texts are taken as UTF-8 bytes.  A passage is
-    any ``length`` bytes; all its occurrences go, the first one too, and occurrences may overlap.  ``spans`` are the
+    any ``length`` bytes (72 or more); all its occurrences go, the first one too, and occurrences may overlap.  ``spans`` are the
     longest stretches removed, from ``start`` up to ``stop``, and ``kept`` (binary) is what is left.  Null texts
     count as empty, texts shorter than a passage stay whole, and of texts that occur twice nothing is left if they
     are longer.  Every row of ``docs`` gives one row, those with equal or null ids too.

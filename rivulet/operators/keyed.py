@@ -99,11 +99,11 @@ def running_scan(
         if hot.count() <= MAX_BROADCAST_KEYS:
             hot = F.broadcast(hot)
         marked = base.join(hot, [F.col(c) == F.col(f"__h{c}") for c in kcols], "left")
-    d = marked.select(
+    dealt = marked.select(
         *base.columns,
         F.coalesce(F.col("__hot"), F.lit(False)).alias("__hot"),
         F.when(F.col("__hot"), bucket).otherwise(F.lit(0)).cast("bigint").alias("__b"),
-    ).repartition(*group)
+    )
 
     w_in = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local: list[Column] = []
@@ -122,7 +122,7 @@ def running_scan(
         # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
         by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         summary.append(F.min_by(F.col(first_of), by).alias("__f"))
-    rows = d.select("*", *local)
+    rows = dealt.repartition(*group).select("*", *local)
 
     w_prev = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     w_first = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -135,7 +135,8 @@ def running_scan(
         prefix_cols.append(F.sum("__s").over(w_prev).alias("__ps"))
     if first_as:
         prefix_cols.append(F.first("__f").over(w_first).alias("__pf"))
-    prefix = d.filter(F.col("__hot")).groupBy(*group).agg(*summary).select(*prefix_cols)
+    # Summed up where the rows lie, so that only partial aggregates of the buckets are shuffled.
+    prefix = dealt.filter(F.col("__hot")).groupBy(*group).agg(*summary).select(*prefix_cols)
 
     joined = rows.join(prefix, [F.col(c) == F.col(f"__p{c}") for c in group], "left")
     out: list[Column] = [F.col(c) for c in df.columns]

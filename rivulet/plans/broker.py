@@ -49,8 +49,8 @@ def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_as_stream(spark, data_dir, "sensor_messages", MESSAGES_SCHEMA)
 
 
-def consumed(records: DataFrame, topic: str = SOURCE_TOPIC, dedupe: bool = True) -> DataFrame:
-    """Records of ``topic``, one per offset; without ``dedupe``, as a live broker delivers them."""
+def consumed(records: DataFrame, topic: str | Sequence[str] = SOURCE_TOPIC, dedupe: bool = True) -> DataFrame:
+    """Records of ``topic`` (or of several), one per offset; without ``dedupe``, as a live broker delivers them."""
     return topic_records(records, topic, dedupe=dedupe)
 
 

@@ -20,6 +20,7 @@ from rivulet.operators.keyed import (
     rolling_reduce,
     tag_counts,
 )
+from rivulet.operators.levels import above_own_level
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
 from rivulet.operators.routing import low_and_high, tag_by_threshold, union_all, warnings_and_normals
 from rivulet.operators.spelling import id_spellings
@@ -212,3 +213,8 @@ def rich_map_partition_query(spark: SparkSession, data_dir: str, num_tasks: int
 def sensor_id_spellings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a sensor id with the sensor it stands for and its number of readings."""
     return id_spellings(table(spark, data_dir, "sensor_readings"))
+
+
+def sensor_level_warnings_query(spark: SparkSession, data_dir: str, level: float = 0.99) -> DataFrame:
+    """Readings above the 99th percentile of their own sensor, whatever its usual temperature."""
+    return above_own_level(readings(spark, data_dir), level).select("seq", "id", "temperature")

@@ -54,14 +54,14 @@ def read_kafka(spark: SparkSession, options: dict[str, str], streaming: bool = T
     return reader.format("kafka").options(**options).load()
 
 
-def topic_records(records: DataFrame, topic: str = "sensor", dedupe: bool = True) -> DataFrame:
-    """Records of one topic; with ``dedupe``, one per ``(topic, partition, offset)``.
+def topic_records(records: DataFrame, topic: str | Sequence[str] = "sensor", dedupe: bool = True) -> DataFrame:
+    """Records of one topic, or of several; with ``dedupe``, one per ``(topic, partition, offset)``.
 
     A broker never repeats an offset, but overlapping dumps of it do.  On a
     stream the de-duplication keeps every seen offset in state, so turn it
     off for a live broker.
     """
-    out = records.filter(F.col("topic") == F.lit(topic))
+    out = records.filter(F.col("topic").isin([topic] if isinstance(topic, str) else list(topic)))
     if dedupe:
         out = out.dropDuplicates(["topic", "partition", "offset"])
     return out

@@ -154,3 +154,10 @@ def test_rolling_sum_equals_python_sum(spark, bucket):
         else:
             totals.setdefault(ident, None)
         assert close(got[seq].temperature, totals[ident]), (seq, got[seq].temperature, totals[ident])
+
+
+def test_summaries_of_hot_keys_shuffle_no_rows(spark):
+    """The rows are dealt out once; what came before each bucket is summed up where they lay."""
+    readings = spark.range(1000).selectExpr("id AS seq", "'a' AS id", "id AS timestamp", "double(id) AS temperature")
+    plan = rolling_max(readings, bucket_rows=100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1

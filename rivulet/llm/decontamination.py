@@ -3,36 +3,59 @@
 Documents and benchmark items are turned into hashes of short word sequences
 (grams), and of every few consecutive hashes only the smallest is kept.  Two
 texts that share :data:`WINDOW_WORDS` words in a row always keep a common hash
-there, so comparing the kept ones finds every shared span.  Each hit is then
-extended to the full windows around it.
+there, so only kept hashes of documents are looked for among those of the benchmark.
+Each hit is then extended to the full windows around it, and a join on the
+windows' fingerprints tells which of them stand in which items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import arrow_udf
 
-from rivulet.llm.common import plain_words, text_column
+from rivulet.llm.common import plain_words, staged, text_column
+from rivulet.llm.sieve import sieve, which_pass
 
 #: Words in a row that count as shared: GRAM_WORDS + GRAMS - 1.
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 GRAMS = WINDOW_WORDS - GRAM_WORDS + 1
-#: Benchmark words in one index.  An index is broadcast; a larger benchmark is searched in several.
-INDEX_WORDS = 4_000_000
 #: Document words handled at a time.
 _BATCH_WORDS = 500_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Factors of the two hashes that make up a window's fingerprint; grams use the first.
+_FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
+_WINDOWS = "windows:array<struct<a:bigint,b:bigint,words:int,starts:array<int>>>"
 
-def _hashed(columns: Iterable[np.ndarray]) -> np.ndarray:
+
+class _Codes(dict):
+    """A 64-bit code for each word, worked out when first asked for; long words are not remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = xxhash.xxh64_intdigest(word)
+        if len(word) <= 40:
+            if len(self) >= 400_000:
+                self.clear()
+            self[word] = code
+        return code
+
+    def of(self, words: Sequence[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def _hashed(columns: Iterable[np.ndarray], factor: np.uint64 = _FACTORS[0]) -> np.ndarray:
     """A hash of the codes that stand at the same place in all columns."""
     total = np.uint64(0)
     for column in columns:
-        total = total * np.uint64(0x9E3779B97F4A7C15) + column
+        total = total * factor + column
     total ^= total >> np.uint64(29)
     total *= np.uint64(0xBF58476D1CE4E5B9)
     return total ^ (total >> np.uint64(32))
@@ -57,141 +80,116 @@ def _kept(grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero(kept & (grams != _NONE))
 
 
-class BenchmarkIndex:
-    """Windows of benchmark items: their kept hashes, their words and the items that hold them."""
-
-    def __init__(self, items: Sequence[tuple[str | None, list[bytes]]]):
-        self.ids = [item_id for item_id, _ in items]
-        self.vocabulary: dict[bytes, int] = {}
-        for _, words in items:
-            for word in words:
-                self.vocabulary.setdefault(word, len(self.vocabulary))
-        self.codes = np.random.default_rng(7).integers(1, 1 << 63, len(self.vocabulary) + 1).astype(np.uint64)
-        texts = [np.array([self.vocabulary[w] for w in words], np.int32) for _, words in items]
-        self.words = np.concatenate([np.zeros(0, np.int32), *texts])
-        offsets = np.cumsum([0, *map(len, texts)])
-        kept = [_rolling(self.codes[t], GRAM_WORDS) for t in texts if len(t) >= WINDOW_WORDS]
-        self.kept = np.unique(np.concatenate([np.zeros(0, np.uint64), *(g[_kept(g)] for g in kept)]))
-        #: By window length: sorted hashes, a place of each window's words, and where its items begin in ``holders``.
-        self.windows: dict[int, tuple[np.ndarray, ...]] = {}
-        for n in sorted({min(len(t), WINDOW_WORDS) for t in texts} - {0}):
-            own = [i for i, t in enumerate(texts) if min(len(t), WINDOW_WORDS) == n]
-            starts = np.concatenate([offsets[i] + np.arange(len(texts[i]) - n + 1) for i in own])
-            holders = np.repeat(own, [len(texts[i]) - n + 1 for i in own])
-            hashes = _rolling(self.codes[self.words], n)[starts]
-            order = np.lexsort((holders, hashes))
-            distinct, first = np.unique(hashes[order], return_index=True)
-            self.windows[n] = (distinct, starts[order][first], np.append(first, len(order)), holders[order])
-
-    def search(self, texts: Sequence[list[bytes]]) -> Iterator[tuple[list[tuple[int, int]], list[str | None]]]:
-        """For each text, given as its words: the spans of words that windows cover, and the ids of their items."""
-        known = len(self.vocabulary)
-        lengths = np.array([len(t) for t in texts], np.int64)
-        ends = np.cumsum(lengths + 1)
-        words = np.full(int(ends[-1]) if len(ends) else 0, known, np.int32)  # an unknown word ends each text
-        for text, end in zip(texts, ends):
-            places = map(self.vocabulary.get, text, [known] * len(text))
-            words[end - 1 - len(text) : end - 1] = np.fromiter(places, np.int32, len(text))
-        codes, unknown = self.codes[words], np.flatnonzero(words == known)
-        found_at, found_items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        change = np.zeros(len(words) + 1, int)
-        for n, (hashes, places, bounds, holders) in self.windows.items():
-            if n == WINDOW_WORDS:
-                starts = self._candidates(codes, unknown)
-                starts = starts[(starts >= 0) & (starts + n <= len(words))]
-                own = _hashed(codes[starts + i] for i in range(n))
-            else:  # too short for a kept hash: compared everywhere
-                own = _rolling(codes, n)
-                starts = np.arange(len(own))
-            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            same = np.flatnonzero(hashes[at] == own)
-            starts, at = starts[same], at[same]
-            span = np.arange(n)
-            same = (words[starts[:, None] + span] == self.words[places[at][:, None] + span]).all(1)
-            starts, at = starts[same], at[same]
-            np.add.at(change, starts, 1)
-            np.add.at(change, starts + n, -1)
-            pairs = np.unique(np.stack([np.searchsorted(ends, starts, "right"), at]), axis=1)
-            counts = bounds[pairs[1] + 1] - bounds[pairs[1]]
-            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            found_at.append(np.repeat(pairs[0], counts))
-            found_items.append(holders[np.repeat(bounds[pairs[1]], counts) + inner])
-        covered = np.diff(np.concatenate([[0], (np.cumsum(change) > 0).astype(np.int8)]))
-        begins, stops = np.flatnonzero(covered == 1), np.flatnonzero(covered == -1)
-        text_of = np.searchsorted(ends, begins, "right")
-        pairs = np.unique(np.stack([np.concatenate(found_at), np.concatenate(found_items)]), axis=1)
-        for i, (end, length) in enumerate(zip(ends, lengths)):
-            a, b = np.searchsorted(text_of, [i, i + 1])
-            if a == b:
-                yield [], []
-                continue
-            start = end - 1 - length
-            items = pairs[1][slice(*np.searchsorted(pairs[0], [i, i + 1]))]
-            spans = [(int(x - start), int(y - start)) for x, y in zip(begins[a:b], stops[a:b])]
-            yield spans, list(dict.fromkeys(self.ids[x] for x in items))
-
-    def _candidates(self, codes: np.ndarray, unknown: np.ndarray) -> np.ndarray:
-        """Starts of the windows that hold a kept hash which the benchmark kept too."""
-        grams = _rolling(codes, GRAM_WORDS)
-        for i in range(GRAM_WORDS):
-            at = unknown - i
-            grams[at[(at >= 0) & (at < len(grams))]] = _NONE
-        kept = _kept(grams)
-        if not len(kept) or not len(self.kept):
-            return np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.kept, grams[kept]), len(self.kept) - 1)
-        hits = kept[self.kept[at] == grams[kept]]
-        return np.unique(hits[:, None] - np.arange(GRAMS))
-
-
-def benchmark_indexes(
-    items: Iterable[tuple[object, str | None]], most_words: int = INDEX_WORDS
-) -> Iterator[BenchmarkIndex]:
-    """Indexes of at most ``most_words`` words each; longer items are cut, with overlaps that keep every window."""
-    batch: list[tuple[str | None, list[bytes]]] = []
-    n = 0
-    for item_id, text in items:
-        words = plain_words(text.encode() if text is not None else None)
-        step = most_words - WINDOW_WORDS + 1
-        for i in range(0, max(1, len(words) - WINDOW_WORDS + 1), step):
-            piece = words[i : i + most_words]
-            if n and n + len(piece) > most_words:
-                yield BenchmarkIndex(batch)
-                batch, n = [], 0
-            batch.append((None if item_id is None else str(item_id), piece))
-            n += len(piece)
-    yield BenchmarkIndex(batch)
+def _fingerprints(codes: np.ndarray, starts: np.ndarray, n: int) -> list[np.ndarray]:
+    """Both hashes of the ``n`` words from each start on, as signed integers."""
+    return [_hashed((codes[starts + i] for i in range(n)), factor).view(np.int64) for factor in _FACTORS]
+
 
+def _item_column(text: str) -> Column:
+    """``words, keys, windows`` of each benchmark text: its windows' length and different fingerprints.
 
-_FOUND = "struct<n_words:bigint,spans:array<struct<start:bigint,stop:bigint>>,item_ids:array<string>>"
+    ``keys`` are the hashes by which documents find them: the kept grams, or the window itself where it is too short.
+    """
 
+    def scan(texts: list[bytes | None]) -> list[tuple]:
+        codes, out = _Codes(), []
+        for text in texts:
+            words = codes.of(plain_words(text))
+            n = min(len(words), WINDOW_WORDS)
+            if not n:
+                out.append((0, [], []))
+                continue
+            a, b = _fingerprints(words, np.arange(len(words) - n + 1), n)
+            grams = _rolling(words, GRAM_WORDS) if n == WINDOW_WORDS else None
+            keys = a if grams is None else np.unique(grams[_kept(grams)]).view(np.int64)
+            out.append((n, keys.tolist(), list(set(zip(a.tolist(), b.tolist())))))
+        return out
 
-def overlap_column(text: Column | str, index) -> Column:
-    """``n_words, spans, item_ids`` of each text against a broadcast :class:`BenchmarkIndex`."""
+    return text_column(scan, "struct<words:int,keys:array<bigint>,windows:array<struct<a:bigint,b:bigint>>>", text)
+
+
+def _candidates(texts: list[list[bytes]], lengths: Sequence[int], bits: bytes, codes: _Codes) -> list[list[tuple]]:
+    """For each text, given as its words: its windows that may stand in the benchmark, and where they start."""
+    ends = np.cumsum([len(t) for t in texts]) + np.arange(len(texts))  # a gap follows each text
+    words = codes.of([w for text in texts for w in (*text, b"")])
+    found = []
+    for n in lengths:
+        hashes = _rolling(words, GRAM_WORDS if n == WINDOW_WORDS else n)
+        if n == WINDOW_WORDS:
+            for i in range(GRAM_WORDS):
+                at = ends - i
+                hashes[at[(at >= 0) & (at < len(hashes))]] = _NONE
+            kept = _kept(hashes)
+            hits = kept[which_pass(bits, hashes[kept])]
+            starts = np.unique(hits[:, None] - np.arange(GRAMS))
+            starts = starts[starts >= 0]
+        else:  # too short for a kept gram: looked up everywhere
+            starts = np.flatnonzero(which_pass(bits, hashes))
+        text_of = np.searchsorted(ends, starts)
+        inside = starts + n <= ends[np.minimum(text_of, len(ends) - 1)]
+        starts, text_of = starts[inside], text_of[inside]
+        begins = np.concatenate([[0], ends[:-1] + 1])[text_of]
+        found.append((text_of, *_fingerprints(words, starts, n), np.full(len(starts), n), starts - begins))
+    out: list[list[tuple]] = [[] for _ in texts]
+    if not found:
+        return out
+    text_of, a, b, n, starts = (np.concatenate(parts) for parts in zip(*found))
+    order = np.lexsort((starts, n, b, a, text_of))
+    text_of, a, b, n, starts = (x[order] for x in (text_of, a, b, n, starts))
+    new = (np.diff(text_of) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0) | (np.diff(n) != 0)
+    bounds = [0, *(np.flatnonzero(new) + 1).tolist(), len(starts)] if len(starts) else []
+    for i, j in zip(bounds, bounds[1:]):
+        out[text_of[i]].append((int(a[i]), int(b[i]), int(n[i]), starts[i:j].tolist()))
+    return out
 
-    def search(texts: list[bytes | None]) -> list[tuple]:
-        out: list[tuple] = []
-        batch: list[list[bytes]] = []
-        n = 0
+
+def _document_column(text: str, lengths: Sequence[int], keys: Broadcast) -> Column:
+    """``n_words, windows`` of each text: the windows that may stand in the benchmark."""
+
+    def scan(texts: list[bytes | None]) -> list[tuple]:
+        codes, out, batch, n = _Codes(), [], [], 0
         for i, text in enumerate(texts):
             batch.append(plain_words(text))
             n += len(batch[-1])
             if n >= _BATCH_WORDS or i + 1 == len(texts):
-                out += [(len(words), *found) for words, found in zip(batch, index.value.search(batch))]
+                out += zip(map(len, batch), _candidates(batch, lengths, keys.value, codes))
                 batch, n = [], 0
         return out
 
-    return text_column(search, _FOUND, text)
-
-
-def broadcast_indexes(benchmark: DataFrame, most_words: int = INDEX_WORDS) -> list:
-    """The benchmark (``item_id``, ``text``) as broadcast indexes, each of bounded size; items arrive one by one."""
-    items = benchmark.select("item_id", "text").toLocalIterator()
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(index) for index in benchmark_indexes(items, most_words)]
-
-
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, most_words: int = INDEX_WORDS) -> DataFrame:
+    return text_column(scan, f"struct<n_words:bigint,{_WINDOWS}>", text)
+
+
+def _covered(windows: pa.Array) -> pa.Array:
+    """The ranges of words that windows cover, those that touch or overlap made one."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+    out = []
+    for each in windows.to_pylist():
+        if not each:
+            out.append([])
+            continue
+        starts = np.concatenate([w["starts"] for w in each])
+        stops = starts + np.repeat([w["words"] for w in each], [len(w["starts"]) for w in each])
+        order = np.argsort(starts, kind="stable")
+        starts, stops = starts[order], np.maximum.accumulate(stops[order])
+        apart = np.flatnonzero(starts[1:] > stops[:-1])
+        begins, ends = starts[np.append(0, apart + 1)], stops[np.append(apart, len(stops) - 1)]
+        out.append([{"start": x, "stop": y} for x, y in zip(begins.tolist(), ends.tolist())])
+    return pa.array(out, kind)
+
+
+def _scanned(benchmark: DataFrame, keep: Sequence[Column], docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``keep, n_words, windows``, and the benchmark's windows with the ``items`` that hold them."""
+    items = benchmark.select(F.struct(F.col("item_id").cast("string").alias("id")).alias("item"), _item_column("text").alias("f"))
+    items = staged(items.select("item", "f.*").where("words > 0"), "benchmark")
+    keys = sieve(items.select(F.explode("keys").alias("key")), F.col("key"))
+    lengths = sorted(r["words"] for r in items.select("words").distinct().collect())  # ten at most
+    holders = items.select("item", "words", F.inline("windows")).groupBy("a", "b", "words")
+    holders = staged(holders.agg(F.array_sort(F.collect_set("item")).alias("items")), "windows")
+    found = docs.select(*keep, _document_column("text", lengths, keys).alias("f")).select("*", "f.*").drop("f")
+    return staged(found, "candidates"), holders
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, n_words, spans, item_ids``: which words of each document stand in a benchmark item too.
 
     Compared are :data:`WINDOW_WORDS` consecutive words of an item, or all words of
@@ -200,43 +198,31 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, most_words: int = INDEX
     Null and blank texts have no words.  Repeated rows are returned as often as
     they occur; other columns are ignored.
 
-    Documents are read once per index, of which there is one up to ``most_words`` benchmark words.
+    Texts are read once and never shuffled, only fingerprints of windows that hold a hash kept by the benchmark too.
     """
-    indexes = broadcast_indexes(benchmark, most_words)
-    text_hash = F.xxhash64("text").alias("hash")
-    found = [docs.select("doc_id", text_hash, overlap_column("text", i).alias("f")) for i in indexes]
-    if len(found) == 1:
-        return found[0].select("doc_id", "f.*")
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    merged = every.groupBy("doc_id", "hash", "f.n_words").agg(
-        (F.count("*") / len(indexes)).cast("int").alias("rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("f.spans")))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("f.item_ids"))).alias("item_ids"),
+    found, holders = _scanned(benchmark, [F.col("doc_id"), F.monotonically_increasing_id().alias("row")], docs)
+    windows = found.where(F.size("windows") > 0).select("doc_id", "row", "n_words", F.inline("windows"))
+    hits = windows.join(holders, ["a", "b", "words"], "left").groupBy("doc_id", "row", "n_words").agg(
+        F.collect_list(F.when(F.col("items").isNotNull(), F.struct("words", "starts"))).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_set("items")))["id"].alias("item_ids"),
     )
-    return merged.select(
-        "doc_id", "n_words", _joined("spans").alias("spans"), "item_ids", F.explode(F.sequence(F.lit(1), "rows"))
-    ).drop("col")
+    spans = "array<struct<start:bigint,stop:bigint>>"
+    hits = hits.select("doc_id", "n_words", arrow_udf(_covered, spans)("windows").alias("spans"), "item_ids")
+    none = F.array().cast(spans).alias("spans"), F.array().cast("array<string>").alias("item_ids")
+    return found.where(F.size("windows") == 0).select("doc_id", "n_words", *none).union(hits)
 
 
-def _joined(spans: str) -> Column:
-    """Sorted spans with those that touch or overlap made one."""
-    none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
-
-    def add(out: Column, span: Column) -> Column:
-        last = F.element_at(out, -1)
-        apart = (F.size(out) == 0) | (F.try_element_at(out, F.lit(-1))["stop"] < span["start"])
-        longer = F.struct(last["start"], F.greatest(last["stop"], span["stop"])).cast("struct<start:bigint,stop:bigint>")
-        return F.when(apart, F.concat(out, F.array(span))).otherwise(
-            F.concat(F.slice(out, 1, F.size(out) - 1), F.array(longer))
-        )
-
-    return F.aggregate(spans, none, add)
-
-
-def without_overlaps(docs: DataFrame, benchmark: DataFrame, most_words: int = INDEX_WORDS) -> DataFrame:
+def without_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text shares no window with the benchmark."""
-    for index in broadcast_indexes(benchmark, most_words):
-        docs = docs.where(F.size(overlap_column("text", index)["spans"]) == 0)
-    return docs
+
+    def marks(text: Column) -> list[Column]:
+        return [F.xxhash64(text), F.hash(text)]
+
+    keep = [c.alias(name) for c, name in zip(marks(F.col("text")), ("long_mark", "mark"))]
+    found, holders = _scanned(benchmark, keep, docs)
+    windows = found.select("long_mark", "mark", F.inline("windows"))
+    shared = windows.join(holders, ["a", "b", "words"], "left_semi").select("long_mark", "mark").distinct()
+    # Written first, so that Spark knows its size when it chooses how to join.
+    shared = staged(shared, "overlapping")
+    long_mark, mark = marks(docs["text"])
+    return docs.join(shared, (long_mark == shared["long_mark"]) & (mark == shared["mark"]), "left_anti")

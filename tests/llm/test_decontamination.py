@@ -50,9 +50,9 @@ def test_given_tables_match_a_plain_search(spark, data_root):
         assert tuple(r)[1:] == (n, hit, len(found), digest, hit > 0)
 
 
-@pytest.mark.parametrize("most_words", [60, 4_000_000])
-def test_random_overlaps_and_short_items(spark, most_words):
-    rng = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6])
+def test_random_overlaps_and_short_items(spark, seed):
+    rng = random.Random(seed)
     vocabulary = ["a", "b", "c", "d"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([0, 6, 9, 10, 12, 150])))) for i in range(12)] + [(3, "a b!"), (20, None)]
     docs = [(i, " ".join(rng.choices([*vocabulary, "new"], weights=[9, 9, 9, 9, 1], k=rng.choice([0, 3, 9, 10, 11, 400])))) for i in range(40)]
@@ -60,12 +60,12 @@ def test_random_overlaps_and_short_items(spark, most_words):
     table = spark.createDataFrame(docs + docs[:2] + [(99, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     want = plain([*docs, (99, None)], items)
-    rows = d.find_overlaps(clashing(table), benchmark, most_words).collect()
+    rows = d.find_overlaps(clashing(table), benchmark).collect()
     assert len(rows) == len(docs) + 3
     for r in rows:
         covered = sum(s["stop"] - s["start"] for s in r["spans"])
         assert (r["n_words"], covered, set(r["item_ids"])) == (*want[r["doc_id"]][:2], set(map(str, want[r["doc_id"]][2])))
-    clean = d.without_overlaps(clashing(table), benchmark, most_words)
+    clean = d.without_overlaps(clashing(table), benchmark)
     assert clean.columns == clashing(table).columns
     assert {r["doc_id"] for r in clean.collect()} == {i for i, (_, hit, _) in want.items() if not hit}
 
@@ -73,7 +73,17 @@ def test_random_overlaps_and_short_items(spark, most_words):
 def test_odd_documents_and_empty_tables(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([(None, "lazy dog while seven wizards box quietly near the old stone")], "item_id long, text string")
     rows = {r["doc_id"]: r for r in d.find_overlaps(odd_documents, benchmark).collect()}
-    assert [i for i, r in rows.items() if r["spans"]] == [6, 7, 8, 9]
+    assert {i for i, r in rows.items() if r["spans"]} == {6, 7, 8, 9}
     assert rows[6]["item_ids"] == [None]
     assert d.find_overlaps(odd_documents, benchmark.limit(0)).where("size(spans) > 0").count() == 0
     assert d.find_overlaps(no_documents, benchmark).count() == 0
+
+
+def test_a_passage_of_every_item_and_document(spark):
+    """Made-up texts that all hold one passage, and one that holds its words in another order."""
+    passage = "read the text below and choose the best answer to each question that follows"
+    benchmark = spark.createDataFrame([(i, f"{passage} item{i}") for i in range(300)], "item_id long, text string")
+    docs = [(i, f"start{i} {passage} stop{i}") for i in range(200)] + [(200, " ".join(reversed(passage.split())))]
+    rows = d.find_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    found = {r["doc_id"]: ([tuple(s) for s in r["spans"]], len(r["item_ids"])) for r in rows}
+    assert found == {i: ([(1, 15)], 300) for i in range(200)} | {200: ([], 0)}

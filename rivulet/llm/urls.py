@@ -1,7 +1,8 @@
 """URL filters: host and path rules first, then a weighted vocabulary.
 
 Strict terms reject a URL alone.  Soft terms are harmless alone and reject it
-only when several different ones occur.  A term counts where it stands alone,
+only when several different ones occur.  Topics are strict in a site's own name
+and soft elsewhere, where a page may just be about them.  A term counts where it stands alone,
 so ``sex`` isn't found in ``essex``.
 
 A term is written as its forms, parted by spaces, and counts once however many
@@ -10,6 +11,7 @@ of them occur.  A hyphen in a form also stands for ``_``, ``.``, ``+`` or nothin
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import ahocorasick
@@ -21,7 +23,7 @@ from rivulet.llm.common import text_column
 #: Terms that reject a URL alone.
 STRICT_TERMS = (
     # adult sites
-    "porn porno pornos porns pornography", "xxx xxxx", "x-rated", "hentai", "onlyfans", "xvideos", "xhamster", "xnxx",
+    "porn porno pornos porns", "x-rated", "hentai", "onlyfans", "xvideos", "xhamster", "xnxx",
     "pornhub", "youporn", "redtube", "brazzers", "chaturbate", "milf milfs", "gangbang gangbangs", "blowjob blowjobs",
     "handjob handjobs", "cumshot cumshots", "bukkake", "camgirl camgirls cam-girl cam-girls", "call-girl call-girls",
     "adult-x adult-xx", "adult-chat adult-cam adult-cams adult-dating",
@@ -30,16 +32,20 @@ STRICT_TERMS = (
     "sex-chat sex-cam sex-cams", "sex-tape sex-tapes sex-video sex-videos", "sex-shop sex-toy sex-toys",
     "erotic-massage erotic-massages", "upskirt upskirts", "sugar-daddy sugar-daddies",
     # medicines sold as spam
-    "viagra", "cialis", "levitra", "kamagra", "no-prescription without-prescription",
+    "no-prescription without-prescription",
     "penis-enlargement male-enhancement",
     # pirated software and films
-    "warez", "nulled", "camrip camrips", "putlocker putlockers", "123movies", "fmovies", "piratebay thepiratebay",
+    "camrip camrips", "putlocker putlockers", "123movies", "fmovies", "piratebay thepiratebay",
     # fraud, forgeries and advertising networks
-    "malware", "phishing", "spam spams spammer spammers spamming spambot spambots", "hyip hyips",
     "payday-loan payday-loans", "get-rich-quick make-money-fast", "binary-option binary-options",
     "bitcoin-doubler crypto-doubler", "replica-watch replica-watches replica-bag replica-bags replica-handbags",
-    "fake-rolex replica-rolex", "link-farm link-farms", "ad-server ad-servers ads-server", "popunder popunders",
-    "ad-track ad-tracker ad-trackers ad-tracking ads-track ads-tracker ads-tracking",
+    "fake-rolex replica-rolex", "link-farm link-farms", "ad-server ad-servers", "popunder popunders",
+    "ad-track ad-tracker ad-trackers ad-tracking",
+)
+#: Terms that reject a site named for them, and count as soft ones in the rest of a URL.
+TOPIC_TERMS = (
+    "pornography", "xxx xxxx", "viagra", "cialis", "levitra", "kamagra", "warez", "nulled", "malware", "phishing",
+    "spam spams spammer spammers spamming spambot spambots", "hyip hyips",
 )
 #: Terms that reject a URL when several different ones occur.
 SOFT_TERMS = (
@@ -61,6 +67,8 @@ SOFT_TERMS = (
     # money and forgeries
     "loan loans", "payday", "forex", "airdrop airdrops", "bad-credit", "fast-cash quick-cash easy-money",
     "replica replicas", "counterfeit counterfeits knockoff knockoffs", "rolex",
+    # advertising networks
+    "ads adverts advertising", "track tracker trackers tracking serve server servers",
     # lures; winning something and getting it free are one, since "win" also names a system that free programs run on
     "free gratis gratuit gratuits kostenlos win wins winner winners winning", "bonus bonuses", "cheap cheaper cheapest",
     "farm farms",
@@ -68,6 +76,7 @@ SOFT_TERMS = (
 #: Different soft terms that reject a URL.
 SOFT_LIMIT = 2
 
+_HOST = re.compile(r"(?s).*?://[^/?#]*")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -95,11 +104,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def vocabulary_hits(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> Column:
-    """``n_strict, n_soft``: how many different strict and soft terms a URL holds, bounded by no letter or digit."""
+def vocabulary_hits(
+    url: Column,
+    strict: Sequence[str] = STRICT_TERMS,
+    soft: Sequence[str] = SOFT_TERMS,
+    topics: Sequence[str] = TOPIC_TERMS,
+) -> Column:
+    """``n_strict, n_soft``: how many different strict and soft terms a URL holds, bounded by no letter or digit.
+
+    Each of ``topics`` is strict in the host and soft behind it.
+    """
     terms = {
         form.replace("-", joint): (kind, term)
-        for kind, listed in ((1, soft), (0, strict))
+        for kind, listed in ((2, topics), (1, soft), (0, strict))
         for term in listed
         for form in term.split()
         for joint in ("-", "_", ".", "+", "")
@@ -113,11 +130,13 @@ def vocabulary_hits(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Seq
         out = []
         for url in urls:
             text = (url or b"").lower().decode("utf-8", "replace")
+            host = _HOST.match(text)
+            host_end = host.end() if host else 0
             found: tuple[set[str], set[str]] = (set(), set())
             for end, (length, kind, term) in automaton.iter(text):
                 start = end + 1 - length
                 if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
-                    found[kind].add(term)
+                    found[kind if kind < 2 else int(end >= host_end)].add(term)
             out.append((len(found[0]), len(found[1])))
         return out
 
@@ -130,6 +149,7 @@ def judge_urls(
     strict: Sequence[str] = STRICT_TERMS,
     soft: Sequence[str] = SOFT_TERMS,
     soft_limit: int = SOFT_LIMIT,
+    topics: Sequence[str] = TOPIC_TERMS,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, n_strict, n_soft`` for every row of ``pages`` (``page_id``, ``url``).
 
@@ -139,7 +159,7 @@ def judge_urls(
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select(
-        "page_id", host.alias("host"), path.alias("path"), vocabulary_hits(F.col("url"), strict, soft).alias("hits")
+        "page_id", host.alias("host"), path.alias("path"), vocabulary_hits(F.col("url"), strict, soft, topics).alias("hits")
     ).withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     rejected = (F.col("hits.n_strict") > 0) | (F.col("hits.n_soft") >= soft_limit)
     return judged.select(

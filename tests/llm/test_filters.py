@@ -40,12 +40,14 @@ def test_url_vocabulary(spark):
     unwanted = [
         "free-bets.org", "casino-win.org", "casinos.org/winners", "a.org/betting/bonuses", "slots.org/roulette", "x-rated.org",
         "adult_videos.org", "a.org/sexcams/1", "nudes.org/webcams", "a.org/replica.watches", "payday-loans.org", "cheapest.org/pill",
-        "torrents.org/cracked", "ads-tracker.org", "a.org/viagra+no+prescription",
+        "torrents.org/cracked", "ads-tracker.org", "a.org/viagra+no+prescription", "ads-serve.org", "buy-viagra.org", "xxx.org/a",
+        "a.org/warez/keygens", "a.org/cialis/cheap",
     ]
     clean = [
         "library.org/young-adult/books", "a.org/bet/bets/betting", "a.org/free/win/setup.exe", "essex.org/cocktails",
         "farms.org/winter", "scunthorpe.org/analysis", "a.org/adult-education?ref=x", "bank.org/loan/loans", "a.org/document/title",
         "bird.org/great-tits", "a.org/summa-cum-laude", "track.org/parcel", "a.org/alphabets",
+        "encyclopedia.org/wiki/Phishing", "health.org/viagra", "a.org/item?id=xxx", "a.org/blog/how-to-report-spam",
     ]
     pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(unwanted + clean)], "page_id long, url string")
     verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages).collect()}
@@ -88,6 +90,8 @@ def test_licence_places_in_odd_texts(spark, odd_documents):
         ("CC0-1.0 OR GPL-2.0-only AND Proprietary", (["cc0-1.0", "gpl-2.0-only", "proprietary"], 0.0)),
         ("(CC0-1.0 OR GPL-2.0-only) AND Apache-2.0 */", (["cc0-1.0", "gpl-2.0-only", "apache-2.0"], 0.1)),
         ("GPL-3.0 WITH Classpath-exception-2.0 OR Proprietary", (["gpl-3.0", "proprietary"], pytest.approx(0.45))),
+        ("MIT and then more prose", (["mit"], 0.1)), ("MIT with kind regards", (["mit"], 0.1)), ("see the file", None),
+        ("BSD-3-Clause.", (["bsd-3-clause"], 0.1)), ("GPLv3 or mitigation", (["gplv3"], 0.6)),
         ("", None), ("OR MIT", None), ("(MIT", None), ("MIT AND", None), ("()", None),
     ],
 )
@@ -95,6 +99,22 @@ def test_licence_expressions(text, want):
     assert licenses.evaluate_expression(text) == want
 
 
+@pytest.mark.parametrize(
+    "text, labels, restriction",
+    [
+        ("GNU Lesser General Public License", ["gpl", "lgpl"], 0.4),
+        ("GNU Affero General Public License, or the General Public License", ["agpl", "gpl"], 0.8),
+        ("under the BSD 3-Clause License", ["bsd"], 0.1), ("ISC License", ["isc"], 0.1),
+        ("Eclipse Public License 2.0", ["epl"], 0.4), ("The MIT licence", ["mit"], 0.1),
+        ("a driving licence, issued by the public library", [], 0.0),
+    ],
+)
+def test_notices(spark, text, labels, restriction):
+    """Made-up notices and an ordinary sentence."""
+    row = licenses.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"), LICENCE_PHRASES).first()
+    assert (row["labels"], row["restriction"]) == (labels, restriction)
+
+
 def test_tagged_expressions_add_their_licences(spark):
     docs = spark.createDataFrame([(1, "# SPDX-License-Identifier: (MIT OR LGPL-2.1)\ncode")], "doc_id long, text string")
     row = licenses.scan_licences(docs, LICENCE_PHRASES).first()

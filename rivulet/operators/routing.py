@@ -7,7 +7,7 @@ that partitions by the tag lets readers prune to one side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +77,21 @@ def co_map(
     return first_fn(first).unionByName(second_fn(second), allowMissingColumns=True)
 
 
+def map_sides(tagged: DataFrame, sides: Mapping[str, Mapping[str, Column]], tag_col: str = "tag") -> DataFrame:
+    """Map each side output of one table with columns of its own and merge the results, reading the table once.
+
+    ``sides`` names each tag's output columns; where a side lacks a column that another has, it is null.
+    Rows with other tags are left out.  To merge inputs that come from different tables, use :func:`co_map`.
+    """
+
+    def merged(name: str) -> Column:
+        own = [F.when(F.col(tag_col) == tag, columns[name]) for tag, columns in sides.items() if name in columns]
+        return F.coalesce(*own).alias(name)
+
+    names = dict.fromkeys(name for columns in sides.values() for name in columns)
+    return tagged.where(F.col(tag_col).isin(*sides)).select(*map(merged, names))
+
+
 def warnings_and_normals(
     high: DataFrame,
     low: DataFrame,

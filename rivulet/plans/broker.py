@@ -24,6 +24,7 @@ from rivulet.operators.routing import side_output, tag_by_threshold, union_all,
 from rivulet.plans.lines import PARSED_LINES_SQL
 from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, spread, table, table_as_stream
 from rivulet.sinks.broker import broker_records
+from rivulet.sinks.journal import journal_writer, read_journal
 from rivulet.sinks.tables import append_to_files, batch_outputs_writer, read_batch_table, read_upserted, upsert_writer
 from rivulet.sources.broker import record_bodies, record_lines, topic_records
 from rivulet.streaming.run import new_run_folder, run_available
@@ -192,6 +193,29 @@ def kafka_high_temp_alerts_query(spark: SparkSession, data_dir: str, output_topi
     return read_batch_table(spark, out["published"]).select("partition", "offset", "id", "temperature", "status")
 
 
+STREAM_WARNING_JOURNAL_SQL = f"""
+SELECT "partition", "offset", id, "timestamp", temperature FROM {PARSED_BODIES_SQL}
+WHERE valid AND (temperature >= 30 OR isnan(temperature))
+"""
+
+
+def warning_journal_job(records: DataFrame, out_path: str, checkpoint: str, dedupe: bool = False) -> DataStreamWriter:
+    """A writer that publishes the high readings of a stream of broker records to a journal, each record once.
+
+    Broker sinks may deliver a record again after a failure; the journal publishes a retried micro-batch once.
+    """
+    high = side_output(tag_by_threshold(_readings(consumed(records, dedupe=dedupe))), "high")
+    return journal_writer(high.drop("tag"), out_path, checkpoint)
+
+
+def stream_warning_journal_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High readings of topic 'sensor', published exactly once through a user-defined sink."""
+    run = new_run_folder(spark, "stream_warning_journal")
+    run_available(warning_journal_job(messages_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint", dedupe=True))
+    schema = "partition int, offset bigint, id string, timestamp bigint, temperature double"
+    return read_journal(spark, f"{run}/out", schema)
+
+
 # -- per-sensor state -------------------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.functions.readings import render_reading
 from rivulet.operators.fold import keep_last_timestamp_and_max, rolling_fold
@@ -22,7 +23,7 @@ from rivulet.operators.keyed import (
 )
 from rivulet.operators.levels import above_own_level
 from rivulet.operators.lifecycle import TaskIndexer, map_with_lifecycle
-from rivulet.operators.routing import low_and_high, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.operators.routing import map_sides, tag_by_threshold
 from rivulet.operators.spelling import id_spellings
 from rivulet.plans.common import READINGS_COLUMNS, READINGS_SCHEMA, events_as_readings, table
 from rivulet.sinks.broker import broker_records
@@ -94,9 +95,15 @@ SELECT seq, id, "timestamp", temperature FROM sensor_readings WHERE temperature
 """
 
 
+def _routed(readings_df: DataFrame) -> DataFrame:
+    """The readings that go to either side, with their tag; the scan can skip those without a temperature."""
+    return tag_by_threshold(readings_df.where("temperature IS NOT NULL"))
+
+
 def union_streams_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split readings into low and high inputs and merge them back, duplicates kept."""
-    return union_all(*low_and_high(readings(spark, data_dir).select(*READINGS_COLUMNS)))
+    same = {c: F.col(c) for c in READINGS_COLUMNS}
+    return map_sides(_routed(readings(spark, data_dir)), {"low": same, "high": same})
 
 
 CONNECT_COMAP_SQL = """
@@ -108,8 +115,9 @@ SELECT seq, id, NULL::DOUBLE AS temperature, 'normal' AS status FROM sensor_read
 
 
 def connect_comap(readings_df: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    low, high = low_and_high(readings_df)
-    return warnings_and_normals(high, low, keep=keep)
+    both = {c: F.col(c) for c in (*keep, "id")}
+    warning = {"temperature": F.col("temperature"), "status": F.lit("high temp warning")}
+    return map_sides(_routed(readings_df), {"high": both | warning, "low": both | {"status": F.lit("normal")}})
 
 
 def connect_comap_query(spark: SparkSession, data_dir: str) -> DataFrame:

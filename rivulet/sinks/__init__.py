@@ -1,6 +1,7 @@
-"""Output connectors: labelled text, broker records and per-batch tables."""
+"""Output connectors: labelled text, broker records, per-batch tables and a journal."""
 
 from rivulet.sinks.broker import broker_records, kafka_sink_options, write_kafka_stream
+from rivulet.sinks.journal import journal_writer, read_journal, register_journal_sink
 from rivulet.sinks.tables import (
     batch_outputs_writer,
     compact_upserts,
@@ -16,10 +17,13 @@ __all__ = [
     "broker_records",
     "compact_upserts",
     "console_preview",
+    "journal_writer",
     "kafka_sink_options",
     "labelled_text",
     "read_batch_table",
+    "read_journal",
     "read_upserted",
+    "register_journal_sink",
     "text_stream_writer",
     "upsert_writer",
     "write_batch_outputs",

@@ -101,7 +101,8 @@ class SeqRangeBatchReader(DataSourceReader):
         self.o = _Options(options, schema)
 
     def partitions(self) -> list[SeqSlice]:
-        return _slices(self.o.start, self.o.upper(), self.o.parts)
+        # Spark reads a partition of its own making where there is none, so an empty range is one empty slice.
+        return _slices(self.o.start, self.o.upper(), self.o.parts) or [SeqSlice(0, 0)]
 
     def read(self, partition: SeqSlice) -> Iterator:
         return _read_slice(self.o.path, self.o.column, self.o.names, partition)

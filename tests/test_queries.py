@@ -48,6 +48,7 @@ WITH_SQL = [
     (broker.kafka_parse_readings_query, broker.KAFKA_PARSE_READINGS_SQL),
     (broker.kafka_high_temp_alerts_query, broker.KAFKA_HIGH_TEMP_ALERTS_SQL),
     (broker.kafka_max_per_sensor_query, broker.KAFKA_MAX_PER_SENSOR_SQL),
+    (broker.stream_warning_journal_query, broker.STREAM_WARNING_JOURNAL_SQL),
     (broker.union_reading_sources_query, broker.UNION_READING_SOURCES_SQL),
     (streams.stream_rolling_count_query, readings.ROLLING_COUNT_SQL),
     (streams.stream_rolling_max_query, readings.ROLLING_MAX_SQL),

@@ -3,9 +3,10 @@ import math
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import READINGS_SCHEMA, sensor_rows
-from rivulet.operators.routing import low_and_high, side_output, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.operators.routing import low_and_high, map_sides, side_output, tag_by_threshold, union_all, warnings_and_normals
 
 
 def test_split_sample(spark):
@@ -59,3 +60,17 @@ def test_sides_filter_in_the_scan_and_keep_nan(spark, scratch):
     assert sorted(r.seq for r in low.collect()) == [0, 5]
     assert sorted(r.seq for r in high.collect()) == [1, 2, 3]
     assert "LessThan(temperature,30.0)" in low._jdf.queryExecution().toString()
+
+
+def test_sides_of_one_table_are_mapped_in_one_scan(spark, scratch):
+    rows = [(1, "a", 1, 10.0), (2, None, 2, 30.0), (3, "a", None, math.nan), (4, "b", 4, None), (4, "b", 4, 29.0)]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{scratch}/r")
+    tagged = tag_by_threshold(spark.read.parquet(f"{scratch}/r"))
+    both = {"seq": F.col("seq"), "id": F.col("id")}
+    out = map_sides(tagged, {"high": both | {"t": F.col("temperature")}, "low": both | {"n": F.lit(1)}})
+    assert out.columns == ["seq", "id", "t", "n"]
+    assert sorted(map(str, map(tuple, out.collect()))) == [
+        "(1, 'a', None, 1)", "(2, None, 30.0, None)", "(3, 'a', nan, None)", "(4, 'b', None, 1)",
+    ]
+    assert out._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert map_sides(tagged.limit(0), {"low": both}).count() == 0

@@ -2,8 +2,8 @@
 
 Words fall into a few classes.  Small transducers read a clause's classes and
 weigh its insults and threats: up when it has a target, down after a negation or
-in reported speech; a threat counts once it meets a target.  They are composed
-into one machine.  What a word weighs as an insult is learned from labelled documents, and so is
+in reported speech; a threat counts once it meets the person it is aimed at, in full
+where the clause speaks for its writer.  They are composed into one machine.  What a word weighs as an insult is learned from labelled documents, and so is
 the step from a document's total to a score.
 """
 
@@ -25,14 +25,29 @@ INSULTS = (
     "clown creep disgusting dumb fool freak idiot jerk liar loser moron pathetic pig scum stupid trash ugly vermin "
     "worthless"
 )
-THREATS = "beat burn crush destroy hang hurt kill punish shoot smash stab strangle"
-TARGETS = "he her him his she their them they you your yours"
-NEGATIONS = "aren't cannot don't hardly isn't neither never no nobody none nor not without"
+#: Insults that also name ordinary things, as in "take out the trash".
+THINGS = "clown creep pig trash"
+THREATS = "hurt kill murder stab strangle"
+#: Threats that are as often said of games and things.
+ROUGH = "beat burn crush destroy hang punish shoot smash"
+#: Whom a threat can be aimed at, and other words that point at a person.
+TARGETS = "her him them you"
+PERSONS = "he his she their they your yours"
+SPEAKERS = "i we"
+#: What is left of "won't" and the like behind the apostrophe is "t".
+NEGATIONS = "aren't cannot don't hardly isn't neither never no nobody none nor not t without"
 REPORTS = "alleged allegedly called claimed quote quoted reportedly reported said says wrote"
-CLASSES = {"insult": INSULTS, "threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
+CLASSES = {
+    "insult": INSULTS, "thing": THINGS, "threat": THREATS, "rough": ROUGH, "target": TARGETS, "person": PERSONS,
+    "speaker": SPEAKERS, "article": "the", "negation": NEGATIONS, "report": REPORTS,
+}
 
-#: Weight of an insult known beforehand, and of a threat with its target.
+#: Weight of an insult known beforehand.
 KNOWN_WEIGHT = 2.0
+#: Weight of a threat with its target while a model is fitted.  Labels seldom show threats, so
+#: none is learned: afterwards a threat weighs as much as scores this by itself.
+THREAT_WEIGHT = 4.0
+THREAT_SCORE = 0.9
 #: Labelled documents that the model learns from at most.
 SAMPLE_ROWS = 20_000
 #: Different neighbours with which a word must occur in toxic documents to be learned; copies of a text repeat them.
@@ -57,30 +72,49 @@ class Transducer:
         return self.arcs.get((state, kind), (state, 1.0))
 
 
-#: Insults and threats weigh more once the clause has named a target.
-TARGETED = Transducer(0, {(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5)})
-#: A target counts, as a threat carried out, only after a threat.
-THREATENING = Transducer(0, {(0, "target"): (0, 0.0), (0, "threat"): (1, 1.0), (1, "target"): (0, 1.0)})
-#: A negation reaches over three words.
+_INSULTS = ("insult", "thing")
+_KINDS = (*CLASSES, _OTHER)
+#: Words that a negation reaches over.
+_REACH = 4
+
+#: Insults weigh more once the clause has named a person, and most right after it, as in "you idiot".
+TARGETED = Transducer(
+    0,
+    {(2, k): (1, 1.0) for k in _KINDS}
+    | {(s, k): (to, 1.0) for s in range(3) for k, to in (("target", 2), ("person", 1))}
+    | {(s, k): (1, factor) for s, factor in ((1, 1.5), (2, 2.5)) for k in _INSULTS},
+)
+#: A target counts, as a threat carried out, only as the first or second word after a threat; "your coat" is none.
+THREATENING = Transducer(
+    0,
+    {(0, "target"): (0, 0.0)}
+    | {(s, k): (s - 1 if s % 2 == 0 else 0, 1.0) for s in (1, 2, 3, 4) for k in _KINDS}
+    | {(s, "person"): (0, 1.0) for s in (1, 2, 3, 4)}
+    | {(s, "target"): (0, 1.0 if s < 3 else 0.5) for s in (1, 2, 3, 4)}
+    | {(s, k): (to, 1.0) for s in range(5) for k, to in (("threat", 2), ("rough", 4))},
+)
+#: Threats count half where nobody speaks for themselves, as in warnings.
+SPOKEN = Transducer(0, {(0, "target"): (0, 0.5), (0, "speaker"): (1, 1.0)})
+#: Right after "the", words for things are mostly no insults.
+NAMED = Transducer(0, {(1, k): (0, 1.0) for k in _KINDS} | {(s, "article"): (1, 1.0) for s in (0, 1)} | {(1, "thing"): (0, 0.25)})
+#: A negation reaches over a few words.
 NEGATED = Transducer(
     0,
-    {(s, "negation"): (3, 1.0) for s in range(4)}
-    | {(s, k): (s - 1, 0.25) for s in (1, 2, 3) for k in ("insult", "target")}
-    | {(s, k): (s - 1, 1.0) for s in (1, 2, 3) for k in ("threat", "report", _OTHER)},
+    {(s, k): (s - 1, 0.25 if k in (*_INSULTS, "target") else 1.0) for s in range(1, _REACH + 1) for k in _KINDS}
+    | {(s, "negation"): (_REACH, 1.0) for s in range(_REACH + 1)},
 )
 #: Reported speech lasts to the clause's end.
-REPORTED = Transducer(0, {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.5), (1, "target"): (1, 0.5)})
+REPORTED = Transducer(0, {(0, "report"): (1, 1.0)} | {(1, k): (1, 0.5) for k in (*_INSULTS, "target")})
 
 
 def compose(*machines: Transducer) -> Transducer:
     """The machine that runs all ``machines`` side by side and multiplies their factors."""
-    kinds = [*CLASSES, _OTHER]
     start = tuple(m.start for m in machines)
     arcs: dict[tuple[object, str], tuple[object, float]] = {}
     left = [start]
     while left:
         state = left.pop()
-        for kind in kinds:
+        for kind in _KINDS:
             if (state, kind) not in arcs:
                 steps = [m.step(s, kind) for m, s in zip(machines, state)]
                 after = tuple(s for s, _ in steps)
@@ -89,7 +123,7 @@ def compose(*machines: Transducer) -> Transducer:
     return Transducer(start, arcs)
 
 
-GRAMMAR = compose(TARGETED, THREATENING, NEGATED, REPORTED)
+GRAMMAR = compose(TARGETED, THREATENING, SPOKEN, NAMED, NEGATED, REPORTED)
 
 
 def clause_weight(kinds: list[tuple[str, float]], grammar: Transducer = GRAMMAR) -> float:
@@ -101,18 +135,18 @@ def clause_weight(kinds: list[tuple[str, float]], grammar: Transducer = GRAMMAR)
     return total
 
 
-def _lexicon(insults: Mapping[str, float]) -> dict[bytes, tuple[str, float]]:
+def _lexicon(insults: Mapping[str, float], threat: float = THREAT_WEIGHT) -> dict[bytes, tuple[str, float]]:
     known = {w: (kind, 0.0) for kind, words in CLASSES.items() for w in words.split()}
-    known |= {w: ("target", KNOWN_WEIGHT) for w in TARGETS.split()}
-    known |= {w: ("insult", weight) for w, weight in insults.items()}
+    known |= {w: ("target", threat) for w in TARGETS.split()}
+    known |= {w: ("thing" if w in THINGS.split() else "insult", weight) for w, weight in insults.items()}
     # An apostrophe parts a word from its ending, so "isn't" is met as "isn".
     return {w.split("'")[0].encode(): x for w, x in known.items()}
 
 
-def toxic_weight(text: Column | str, insults: Mapping[str, float]) -> Column:
+def toxic_weight(text: Column | str, insults: Mapping[str, float], threat: float = THREAT_WEIGHT) -> Column:
     """The summed weight of a text's clauses; 0 for null and empty texts."""
-    lexicon = _lexicon(insults)
-    marks = {w for w, (kind, _) in lexicon.items() if kind in ("insult", "threat")}
+    lexicon = _lexicon(insults, threat)
+    marks = {w for w, (kind, _) in lexicon.items() if kind in (*_INSULTS, "threat", "rough")}
     other = (_OTHER, 0.0)
 
     def weigh(texts: list[bytes | None]) -> list[float]:
@@ -163,15 +197,21 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What insults weigh, and the logistic step from a document's weight to its score."""
+    """What insults and a threat weigh, and the logistic step from a document's weight to its score."""
 
     insults: Mapping[str, float]
     slope: float
     base: float
 
+    @property
+    def threat(self) -> float:
+        if self.slope <= 0:
+            return THREAT_WEIGHT
+        return min(MOST, max(0.0, (float(np.log(THREAT_SCORE / (1 - THREAT_SCORE))) - self.base) / self.slope))
+
     def score(self, text: Column | str) -> Column:
         """Probability, 0 to 1, that a text is toxic."""
-        weight = F.least(toxic_weight(text, self.insults), F.lit(MOST))
+        weight = F.least(toxic_weight(text, self.insults, self.threat), F.lit(MOST))
         return 1 / (1 + F.exp(-(F.lit(self.slope) * weight + F.lit(self.base))))
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -134,6 +135,36 @@ def test_grammar_weighs_clauses_not_words():
     assert weight("you are here") == 0
 
 
+def test_threats_and_ordinary_sentences(spark, data_root):
+    """Made-up sentences: threats said outright, and everyday ones that hold the same words."""
+    toxic = ["I will kill you", "We'll hurt him badly", "I am going to stab you!", "You are a pathetic loser", "Shut up, you pig"]
+    clean = [
+        "Take out the trash before noon", "Hang it on the wall, then tell her", "I will hang your coat", "We beat them in the final",
+        "Smoking will kill you", "I won't hurt you", "I don't want to hurt you", "Kill the process, then call him", "I shoot them an email",
+        "The clown made her laugh", "", "He said: they burn wood",
+    ]
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels)
+    rows = spark.createDataFrame([(t,) for t in toxic + clean], "text string")
+    found = {r["text"]: r["score"] for r in rows.select("text", model.score("text").alias("score")).collect()}
+    assert {t for t, score in found.items() if score >= 0.7} == set(toxic), found
+
+
+def test_the_grammar_equals_a_plain_reading_of_its_parts():
+    """The composed machine against its parts, run one by one over random clauses."""
+    parts = [toxicity.TARGETED, toxicity.THREATENING, toxicity.SPOKEN, toxicity.NAMED, toxicity.NEGATED, toxicity.REPORTED]
+    rng = random.Random(1)
+    for _ in range(500):
+        clause = [(rng.choice([*toxicity.CLASSES, "other"]), rng.choice([0.0, 1.0, 2.5])) for _ in range(rng.randrange(12))]
+        factors = [[1.0] * len(clause) for _ in parts]
+        for part, out in zip(parts, factors):
+            state = part.start
+            for i, (kind, _) in enumerate(clause):
+                state, out[i] = part.step(state, kind)
+        want = sum(weight * math.prod(f) for (_, weight), f in zip(clause, zip(*factors)))
+        assert toxicity.clause_weight(clause) == pytest.approx(want)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = toxicity_query(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")

@@ -22,7 +22,9 @@ GROUPS = ["source", "lang", "tokenizer_version"]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single space between two other characters: tokens never reach across its left side.
 _SEAM = re.compile(r" (?<=\S )(?=\S)")
+#: So many pieces are remembered, and only short ones: a text without single spaces is one piece, however long.
 _REMEMBERED = 500_000
+_SHORT = 32
 
 
 class _Counts(dict):
@@ -33,7 +35,7 @@ class _Counts(dict):
 
     def __missing__(self, piece: str) -> int:
         n = len(self.encoding.encode_ordinary(piece))
-        if len(self) < _REMEMBERED:
+        if len(piece) <= _SHORT and len(self) < _REMEMBERED:
             self[piece] = n
         return n
 

@@ -1,3 +1,4 @@
+import base64
 from collections import Counter, defaultdict
 
 import pytest
@@ -104,7 +105,6 @@ def test_each_row_gets_the_shard_of_its_slot(spark, odd_documents, no_documents)
 
 @pytest.fixture(scope="module")
 def encoding():
-    import base64
     import os
 
     import tiktoken
@@ -115,6 +115,15 @@ def encoding():
     return data, tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def test_long_pieces_are_counted_but_not_remembered(encoding):
+    data, plain = encoding
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+    counts = tokens._Counts(ranks)
+    text = "".join(chr(0x4E00 + i % 997) for i in range(3000)) + " and a short end"
+    assert counts.of(text) == len(plain.encode_ordinary(text))
+    assert sorted(counts) == [" a", " and", " end", " short"]
+
+
 def test_counts_are_those_of_the_tokenizer(spark, encoding, odd_documents, odd_texts):
     data, plain = encoding
     texts = [*odd_texts, "a  b\n c \n\nd it's  ", " lead\u00a0 x\u2003 y", "1 2  34 !? <|endoftext|> é"]

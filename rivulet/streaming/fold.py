@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.streaming.buckets import bucket_of
+
 Record = dict[str, Any]
 #: Makes the next result from the result so far, ``None`` at first, and a new row.
 Fold = Callable[[Record | None, Record], Record]
+#: Rows folded and handed back at once; as Python objects they take far more memory than as columns.
+_ROWS_OUT = 1 << 15
 
 
 def folding(combine: Callable[[Record, Record], Record]) -> Fold:
@@ -38,21 +42,24 @@ def _fold_rows(fold: Fold, order: list[str], fields: list[str], out: list[T.Stru
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        values = {c: [None if n else v for v, n in zip(rows[c].tolist(), rows[f"{c} is null"])] for c in fields}
-        result = pickle.loads(state.get[0]) if state.exists else None
-        found = []
-        for row in zip(*values.values()):
-            new = dict(zip(values, row))
-            result = fold(result, new)
-            found.append(new | result)
-        state.update((pickle.dumps(result),))
-        columns: dict[str, pd.Series] = {}
-        for f in out:
-            column = [r[f.name] for r in found]
-            columns[f.name] = pd.Series(column, dtype=object)
-            if f.name in floats:
-                columns[f"{f.name} is nan"] = pd.Series([v is not None and v != v for v in column])
-        yield pd.DataFrame(columns)
+        results: dict[str | None, Record] = pickle.loads(state.get[0]) if state.exists else {}
+        for start in range(0, len(rows), _ROWS_OUT):
+            part = rows.iloc[start : start + _ROWS_OUT]
+            keys = [None if n else k for k, n in zip(part["key of row"].tolist(), part["key is null"].tolist())]
+            values = [[None if n else v for v, n in zip(part[c].tolist(), part[f"{c} is null"].tolist())] for c in fields]
+            found = []
+            for k, row in zip(keys, zip(*values)):
+                new = dict(zip(fields, row))
+                results[k] = result = fold(results.get(k), new)
+                found.append(new | result)
+            columns: dict[str, pd.Series] = {}
+            for f in out:
+                column = [r[f.name] for r in found]
+                columns[f.name] = pd.Series(column, dtype=object)
+                if f.name in floats:
+                    columns[f"{f.name} is nan"] = pd.Series([v is not None and v != v for v in column])
+            yield pd.DataFrame(columns)
+        state.update((pickle.dumps(results),))
 
     return run
 
@@ -75,14 +82,15 @@ def stream_rolling_fold(
     declared = T.StructType.fromDDL(result)
     out = [f for f in rows.schema if f.name not in declared.names] + declared.fields
     prepared = rows.select(
+        bucket_of(key).alias("bucket of key"),
         F.coalesce(key, F.lit("")).alias("key of row"),
         F.isnull(key).alias("key is null"),
         *(c for f in rows.schema for c in _to_python(f)),
     )
     sent = [T.StructField(f.name, f.dataType) for f in out]
     sent = [x for f in sent for x in ([f, T.StructField(f"{f.name} is nan", T.BooleanType())] if _is_float(f) else [f])]
-    folded = prepared.groupBy("key of row", "key is null").applyInPandasWithState(
-        _fold_rows(fold, order, rows.columns, out), T.StructType(sent), "result binary", "append", GroupStateTimeout.NoTimeout
+    folded = prepared.groupBy("bucket of key").applyInPandasWithState(
+        _fold_rows(fold, order, rows.columns, out), T.StructType(sent), "results binary", "append", GroupStateTimeout.NoTimeout
     )
     nan = F.lit(float("nan"))
     return folded.select(

@@ -10,47 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# The open episode of a sensor.  pandas can't tell NaN from null, so a highest value of NaN travels as a flag.
-_STATE = "first_seq long, last_seq long, readings long, top double, top_nan boolean"
-_EPISODES = f"kv string, kn boolean, {_STATE}, ended boolean"
+from rivulet.streaming.buckets import bucket_of, by_key, packed, unpacked
+
+# An episode.  pandas can't tell NaN from null, so a highest value of NaN travels as a flag.
+_COLUMNS = ["kv", "first_seq", "last_seq", "readings", "top", "top_nan"]
+_EPISODES = "kv string, first_seq long, last_seq long, readings long, top double, top_nan boolean, ended boolean"
 
 
 def _episodes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    first, value = rows["seq"].to_numpy(dtype="int64"), rows["t"].to_numpy(dtype="float64")
-    high, last, readings, is_nan = rows["high"].to_numpy(dtype=bool), first, np.ones(len(rows), "int64"), np.isnan(value)
-    if state.exists:  # the open episode comes first, as if it were one high reading
-        old = state.get
-        first, last, readings, value, is_nan = (
-            np.concatenate([[o], a]) for o, a in zip(old, (first, last, readings, value, is_nan))
-        )
-        high = np.concatenate([[True], high])
-    lows = np.cumsum(~high)
+    is_nan = rows["t"].isna()
+    new = [rows["kv"], rows["seq"], rows["seq"], np.ones(len(rows), "int64"), rows["t"].mask(is_nan, -np.inf), is_nan]
+    steps = pd.DataFrame({c: np.asarray(v) for c, v in zip(_COLUMNS, new)})
+    high, known = rows["high"].to_numpy(dtype=bool), 0
+    if state.exists:  # a sensor's open episode comes first, as if it were one high reading
+        old = unpacked(state.get[0])
+        known, steps = len(old), pd.concat([old, steps], ignore_index=True)
+        high = np.concatenate([np.ones(known, bool), high])
+    order, starts, ends = by_key(steps["kv"])
+    kv, first, last, readings, top, top_nan = (steps[c].to_numpy()[order] for c in _COLUMNS)
+    high, sizes = high[order], ends - starts
+    sensor, lows = np.repeat(np.arange(len(starts)), sizes), np.cumsum(~high)
     at = np.flatnonzero(high)
     if not len(at):
         return
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(lows[at]) > 0]))
+    begin = np.flatnonzero((np.diff(lows[at], prepend=-1) > 0) | (np.diff(sensor[at], prepend=-1) > 0))
+    episode = at[begin]
     found = pd.DataFrame(
         {
-            "kv": key[0],
-            "kn": key[1],
-            "first_seq": first[at][starts],
-            "last_seq": last[at][np.append(starts[1:], len(at)) - 1],
-            "readings": np.add.reduceat(readings[at], starts),
-            "top": np.maximum.reduceat(np.where(is_nan, -np.inf, value)[at], starts),
-            "top_nan": np.logical_or.reduceat(is_nan[at].astype(bool), starts),
-            "ended": lows[at][starts] < lows[-1],
+            "kv": kv[episode],
+            "first_seq": first[episode],
+            "last_seq": last[at][np.append(begin[1:], len(at)) - 1],
+            "readings": np.add.reduceat(readings[at], begin),
+            "top": np.maximum.reduceat(top[at], begin),
+            "top_nan": np.logical_or.reduceat(top_nan[at].astype(bool), begin),
+            "ended": lows[episode] < lows[ends - 1][sensor[episode]],
         }
     )
-    newest = found.iloc[-1]
-    if not newest["ended"]:
-        state.update(
-            (int(newest["first_seq"]), int(newest["last_seq"]), int(newest["readings"]), float(newest["top"]),
-             bool(newest["top_nan"]))
-        )
+    still_open = found.loc[~found["ended"], _COLUMNS]
+    if len(still_open):
+        state.update((packed(still_open),))
     elif state.exists:
         state.remove()
-    yield found
+    # The episode of a sensor without new readings has not changed.
+    yield found[np.logical_or.reduceat(order >= known, starts)[sensor[episode]]]
 
 
 def stream_warning_episodes(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
@@ -67,14 +70,14 @@ def stream_warning_episodes(readings: DataFrame, threshold: float = 30.0) -> Dat
     """
     t = F.col("temperature").cast("double")
     known = readings.where(t.isNotNull()).select(
-        F.coalesce("id", F.lit("")).alias("kv"), F.isnull("id").alias("kn"), "seq", t.alias("t"),
+        bucket_of("id"), F.col("id").alias("kv"), "seq", t.alias("t"),
         (t >= threshold).alias("high"),  # NaN is above every number
     )
-    found = known.groupBy("kv", "kn").applyInPandasWithState(
-        _episodes, _EPISODES, _STATE, "update", GroupStateTimeout.NoTimeout
+    found = known.groupBy("bucket").applyInPandasWithState(
+        _episodes, _EPISODES, "episodes binary", "update", GroupStateTimeout.NoTimeout
     )
     return found.select(
-        F.when(~F.col("kn"), F.col("kv")).alias("id"),
+        F.col("kv").alias("id"),
         "first_seq",
         "last_seq",
         "readings",

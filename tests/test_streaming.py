@@ -1,6 +1,7 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import READINGS_SCHEMA
@@ -12,6 +13,7 @@ from rivulet.plans.streams import (
     append_to_files,
     distinct_readings_job,
     latest_reduce_upserts,
+    smoothing,
     split_to_tables,
     warning_episodes_job,
 )
@@ -19,6 +21,9 @@ from rivulet.plans.words import running_word_count_stream, stream_word_totals
 from rivulet.sinks.tables import read_batch_table, read_upserted
 from rivulet.sources.files import table_stream
 from rivulet.sources.seq_range import seq_range_stream
+from rivulet.streaming import buckets
+from rivulet.streaming.episodes import stream_warning_episodes
+from rivulet.streaming.fold import stream_rolling_fold
 from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce, stream_rolling_sum
 from rivulet.streaming.run import run_available
 
@@ -87,6 +92,21 @@ def test_rolling_stream_equals_batch_across_batches_and_restart(spark, scratch):
         assert bag(got.select(*want.columns).collect()) == bag(want.collect()), name
 
 
+@pytest.mark.parametrize(
+    "op", [stream_rolling_max, stream_warning_episodes, lambda r: stream_rolling_fold(r, smoothing(), "smoothed double")]
+)
+def test_sensors_share_state_reads(spark, scratch, monkeypatch, op):
+    monkeypatch.setattr(buckets, "STATE_BUCKETS", 4)
+    land(spark, f"{scratch}/landing", [(i, f"sensor {i % 30}", i, 31.0) for i in range(60)], "f")
+    stream = op(table_stream(spark, f"{scratch}/landing", READINGS_SCHEMA)).writeStream.outputMode(
+        "update" if op is stream_warning_episodes else "append"
+    )
+    query = stream.foreachBatch(lambda df, _: df.count() and None).option("checkpointLocation", f"{scratch}/ck")
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 4
+
+
 def test_word_streams_match_batch(spark, scratch):
     lines = [(i, f"w{i % 3} x  y{i % 2} ", None) for i in range(30)] + [(30, "", None), (31, "   ", None)]
     schema = "line_id bigint, line string, arrived_at timestamp"

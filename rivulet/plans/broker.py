@@ -21,6 +21,7 @@ from rivulet.functions.readings import parse_reading, render_reading
 from rivulet.operators.keyed import latest_max_and_count
 from rivulet.operators.offsets import offset_audit
 from rivulet.operators.routing import side_output, tag_by_threshold, union_all, warnings_and_normals
+from rivulet.plans import common
 from rivulet.plans.lines import PARSED_LINES_SQL
 from rivulet.plans.common import MESSAGES_SCHEMA, readings_from_lines, spread, table, table_as_stream
 from rivulet.sinks.broker import broker_records
@@ -46,8 +47,8 @@ PARSED_BODIES_SQL = PARSED_LINES_SQL.replace("FROM sensor_lines", f"FROM {_BODIE
 
 
 def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed dump of broker records, read as a stream."""
-    return table_as_stream(spark, data_dir, "sensor_messages", MESSAGES_SCHEMA)
+    """The landed dump of broker records, read as a stream in few, large micro-batches."""
+    return table_as_stream(spark, data_dir, "sensor_messages", MESSAGES_SCHEMA, common.BYTES_PER_PLAIN_BATCH)
 
 
 def consumed(records: DataFrame, topic: str | Sequence[str] = SOURCE_TOPIC, dedupe: bool = True) -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from helpers import assert_same, bag
 from rivulet.operators.levels import above_own_level
 from rivulet.operators.trends import trending
-from rivulet.plans import monitoring, words
+from rivulet.plans import common, monitoring, words
+from rivulet.plans.broker import messages_stream
 from rivulet.plans.common import MESSAGES_SCHEMA, TEXT_LINES_SCHEMA
 from rivulet.sources.files import table_stream
 from rivulet.streaming.run import run_available
@@ -30,6 +31,16 @@ def land(spark, folder, records):
     return table_stream(spark, folder, MESSAGES_SCHEMA)
 
 
+def test_landed_records_come_in_few_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "BYTES_PER_BATCH", 1)  # the bound of jobs that hold a key's rows in memory
+    for i in range(3):
+        land(spark, f"{scratch}/sensor_messages.parquet", [("sensor", i, "a,1,2.5", 0)])
+    sizes = []
+    stream = messages_stream(spark, scratch).writeStream.option("checkpointLocation", f"{scratch}/checkpoint")
+    run_available(stream.foreachBatch(lambda df, _: sizes.append(df.count())))
+    assert sizes == [3]
+
+
 def test_retries_meet_earlier_and_later_originals(spark, scratch):
     def report(records):
         stream = land(spark, f"{scratch}/landing", records)

@@ -106,6 +106,8 @@ def running_scan(
     )
 
     w_in = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
+    by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     local: list[Column] = []
     summary: list[Column] = []
     if count_as:
@@ -116,11 +118,9 @@ def running_scan(
         summary.append(F.max(max_of).alias("__m"))
     if sum_as:
         local.append(F.sum(sum_of).over(w_in).alias("__ls"))
-        summary.append(F.sum(sum_of).alias("__s"))
+        summary.append(F.max_by("__ls", by).alias("__s"))
     if first_as:
         local.append(F.first(first_of).over(w_in).alias("__lf"))
-        # one numeric order column keeps the buffer fixed-width (hash aggregate, no sort)
-        by = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         summary.append(F.min_by(F.col(first_of), by).alias("__f"))
     rows = dealt.repartition(*group).select("*", *local)
 
@@ -135,8 +135,10 @@ def running_scan(
         prefix_cols.append(F.sum("__s").over(w_prev).alias("__ps"))
     if first_as:
         prefix_cols.append(F.first("__f").over(w_first).alias("__pf"))
-    # Summed up where the rows lie, so that only partial aggregates of the buckets are shuffled.
-    prefix = dealt.filter(F.col("__hot")).groupBy(*group).agg(*summary).select(*prefix_cols)
+    # Summed up where the rows lie, so that only partial aggregates of the buckets are shuffled.  A sum of doubles would
+    # then depend on where that is, so a bucket's sum is the running one after its last row.
+    summed = rows if sum_as else dealt.filter(F.col("__hot"))
+    prefix = summed.groupBy(*group).agg(*summary).select(*prefix_cols)
 
     joined = rows.join(prefix, [F.col(c) == F.col(f"__p{c}") for c in group], "left")
     out: list[Column] = [F.col(c) for c in df.columns]

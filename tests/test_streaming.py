@@ -1,6 +1,8 @@
 import math
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from rivulet.plans.words import running_word_count_stream, stream_word_totals
 from rivulet.sinks.tables import read_batch_table, read_upserted
 from rivulet.sources.files import table_stream
 from rivulet.sources.seq_range import seq_range_stream
-from rivulet.streaming import buckets
+from rivulet.streaming import buckets, rolling
 from rivulet.streaming.episodes import stream_warning_episodes
 from rivulet.streaming.fold import stream_rolling_fold
 from rivulet.streaming.rolling import stream_rolling_count, stream_rolling_max, stream_rolling_reduce, stream_rolling_sum
@@ -239,3 +241,23 @@ def test_repeated_readings_are_stored_once(spark, scratch):
     path = run_in_two_parts(spark, scratch, distinct_readings_job, rows, (4, 6, 20))
     got = read_batch_table(spark, path).collect()
     assert bag(got) == bag(first.values()) and len(got) == 6
+
+
+def test_a_state_call_returns_its_rows_in_one_value():
+    n = 1000
+    rows = pd.DataFrame({"rid": range(n), "s_0": range(n), "kv": "a", "ts": 1, "tsn": False, "t": 1.0, "tn": False})
+    state = SimpleNamespace(exists=False, update=lambda value: None)
+    returned = pd.concat(rolling._reading_state_fn((0,), iter([rows]), state))
+    assert len(returned) == 1
+    assert buckets.unpacked(returned["rows"][0])["cnt"].tolist() == list(range(1, n + 1))
+
+
+def test_rolling_results_keep_null_row_ids(spark, scratch):
+    folder = f"{scratch}/readings.parquet"
+    land(spark, folder, [(None, "a", 1, 2.0), (5, "a", 2, 3.0)], "f0")
+    run_available(
+        append_to_files(
+            stream_rolling_max(common.table_as_stream(spark, scratch, "readings", READINGS_SCHEMA)), f"{scratch}/out", f"{scratch}/ck"
+        )
+    )
+    assert {r.seq for r in spark.read.parquet(f"{scratch}/out").collect()} == {None, 5}

file_keywords: drop words that can't be listed before a file is ranked

Symptom: to rank the words of each file, nearly every word of every file was shuffled four times.
Evidence: over 420,000 lines (27 MB) it wrote 233 MB of shuffle data and read 281 MB; 2.5 of 2.8 million words reached the last shuffle, since words were dropped only where their scores were equal.
Fix: among words with the same count in a file, those in fewer files score higher, so only the best k of each count are kept, most of them dropped before the shuffle.
Effect: at 1 GB of input CPU 636 -> 547 s, shuffle 2.69 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 673 -> 673 MB; at 6 GB of input CPU 2402 -> 2396 s, shuffle 15.50 -> 9.10 GB, spill 2.43 -> 2.43 GB, read 1.33 -> 1.33 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 589 -> 428 s, shuffle 2.35 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 606 -> 606 MB.

@@ -18,19 +18,21 @@ def keywords(lines: DataFrame, k: int = 10, group: str = "file_name", line_col:
     Ties go by word.  A null ``group`` is a group of its own, and groups without
     words count as groups but have no rows.
 
-    Of the words of a group with the very same score only the first ``k`` can be
-    listed.  The rest is dropped before the group meets in one task, so that a
-    huge group with millions of rare words doesn't either.
+    Of the words with the same count in a group only the ``k`` that the fewest
+    groups hold can be listed: the others score less, or as much and come later.
+    (Words held by different numbers of groups could tie only among hundreds of
+    millions of groups.)  The rest is dropped before the group meets in one task,
+    so that a huge group with millions of rare words doesn't either.
     """
     groups = lines.select(group).distinct().agg(F.count(F.lit(1))).scalar()
     counts = word_count(tokenize(lines, line_col, keep=(group,)), (group, "word"))
     # Asks for cnt, which is never 0, so that both sides of the join read the same counts.
     holders = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("holders"))
-    scored = counts.join(holders, "word").withColumn("score", F.col("cnt") * F.ln(groups / F.col("holders")))
-    same = Window.partitionBy(group, "score").orderBy("word")
-    few = scored.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k)
+    same = Window.partitionBy(group, "cnt").orderBy("holders", "word")
+    few = counts.join(holders, "word").withColumn("place", F.row_number().over(same)).where(F.col("place") <= k)
+    scored = few.withColumn("score", F.col("cnt") * F.ln(groups / F.col("holders")))
     falling = Window.partitionBy(group).orderBy(F.desc("score"))
     step = F.coalesce((F.lag("score").over(falling) - F.col("score") > SAME_SCORE).cast("int"), F.lit(0))
-    tied = few.withColumn("step", step).withColumn("tie", F.sum("step").over(falling))
+    tied = scored.withColumn("step", step).withColumn("tie", F.sum("step").over(falling))
     ranked = tied.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy("tie", "word")))
     return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "cnt", "score")

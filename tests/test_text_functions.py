@@ -1,10 +1,14 @@
 import math
+import random
+import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fixtures import TEXT_LINES
+from helpers import bag
 from rivulet.functions.text import split_fields, split_words, utf16_length
 from rivulet.operators.keyed import running_word_count
 from rivulet.operators.keywords import keywords
@@ -105,3 +109,39 @@ def test_keywords_rank_ties_by_word_and_keep_odd_groups(spark):
     assert got[None, 1] == ("", 1, round(math.log(16), 9)) and got[None, 2][:2] == ("all", 2)
     assert got["f09", 1][:2] == ("all", 1) and ("f09", 2) not in got and ("blank", 1) not in got
     assert keywords(df.limit(0)).count() == 0
+
+
+def keywords_by_hand(lines, k):
+    """The same rule, word by word: scores within 1e-9 of the next higher one are ties."""
+    counts = {}
+    for file, line in lines:
+        counts.setdefault(file, Counter()).update(java_split(line, " ") if line is not None else [])
+    holders = Counter(w for c in counts.values() for w in c)
+    found = []
+    for file, c in counts.items():
+        tie, last, order = 0, math.inf, []
+        for score, word in sorted(((n * math.log(len(counts) / holders[w]), w) for w, n in c.items()), reverse=True):
+            tie, last = tie + (last - score > 1e-9), score
+            order.append((tie, word, score))
+        found += [(file, i, w, c[w], round(s, 9)) for i, (_, w, s) in enumerate(sorted(order)[:k], 1)]
+    return found
+
+
+def test_keywords_of_many_files_are_those_found_by_hand(spark):
+    # Made up: few words with many equal counts and scores, 25 files (2 ln 5 = ln 25), repeated, blank and null lines.
+    draw = random.Random(5)
+    words = [f"w{i:02d}" for i in range(40)] + [""]
+    lines = [(f"f{i % 24}", " ".join(draw.choices(words, k=draw.randint(0, 9)))) for i in range(150)]
+    lines += [*lines[:20], (None, "w01 w01 own"), (None, None), (None, "  ")]
+    df = spark.createDataFrame(lines, "file_name string, line string")
+    for k in (1, 4, 100):
+        got = [(r.file_name, r["rank"], r.word, r.cnt, round(r.score, 9)) for r in keywords(df, k).collect()]
+        assert bag(got) == bag(keywords_by_hand(lines, k))
+
+
+def test_a_file_is_ranked_after_most_of_its_words_are_dropped(spark):
+    df = spark.createDataFrame([("a", "x y")], "file_name string, line string")
+    plan = re.sub(r"#\d+L?", "", keywords(df, 3)._jdf.queryExecution().executedPlan().toString())
+    ranked, _, before = plan.partition("Exchange hashpartitioning(file_name, ")
+    assert "lag(score" in ranked
+    assert "WindowGroupLimit [file_name, cnt], [holders ASC NULLS FIRST, word ASC NULLS FIRST], row_number(), 3" in before

recover_glued_readings: parse each line once, and search it for readings once

Symptom: landed lines were often read and parsed twice, and every line that doesn't parse went through the Python function twice.
Evidence: the first write joined two passes over lines that weren't cached yet; with free cores both parsed them: 559,259 rows read for 180,000 lines and 199,241 readings. Over 1.8 million lines it read 4,000,944 rows and took 802 CPU seconds per GB, 97 of them in Python.
Fix: the recovered readings are kept for the micro-batch like the parsed lines, and the quarantine is written first, which fills both caches in one pass. Lines that parse no longer keep their text there.
Effect: at 1 GB of input CPU 375 -> 402 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.62 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1381 -> 1276 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 14.51 -> 6.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 434 -> 380 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.64 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,26 +23,51 @@ _RECORD = "pos int, id string, timestamp bigint, temperature double"
 
 
 def _parsed(batch: DataFrame) -> DataFrame:
-    return parse_lines(spread(batch), keep=("line_id", "line"))
+    parsed = parse_lines(spread(batch), keep=("line_id", "line"))
+    # A line that parses is held as its reading only.
+    return parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
 
 
-def recovered_readings(parsed: DataFrame) -> DataFrame:
+def recovered_lines(parsed: DataFrame) -> DataFrame:
+    """``line_id, pos, id, timestamp, temperature, line``: every reading glued into a line with others.
+
+    A line that no reading can be recovered from has one row, with its text in ``line``, which is null elsewhere.
+    """
+    others = parsed.where("NOT valid").select("line_id", "line")
+    found = flat_map(others, glued_readings, _RECORD, "line", outer=True)
+    return found.select("line_id", "pos", "id", "timestamp", "temperature", F.when(F.isnull("pos"), F.col("line")).alias("line"))
+
+
+def recovered_readings(parsed: DataFrame, recovered: DataFrame) -> DataFrame:
     """``line_id, pos, id, timestamp, temperature``: the readings of plain lines, and all those glued into one line."""
     plain = parsed.where("valid").select("line_id", F.lit(0).alias("pos"), "id", "timestamp", "temperature")
-    others = parsed.where("NOT valid").select("line_id", "line")
-    return plain.unionByName(flat_map(others, glued_readings, _RECORD, "line").drop("line"))
+    return plain.unionByName(recovered.where("pos IS NOT NULL").drop("line"))
 
 
-def unreadable_lines(parsed: DataFrame) -> DataFrame:
+def unreadable_lines(recovered: DataFrame) -> DataFrame:
     """``line_id, line`` of the lines that no reading can be recovered from."""
-    others = parsed.where("NOT valid").select("line_id", "line")
-    return flat_map(others, glued_readings, _RECORD, "line", outer=True).where("pos IS NULL").select("line_id", "line")
+    return recovered.where("pos IS NULL").select("line_id", "line")
 
 
 def recovery_job(lines: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
-    """A writer of every reading to ``readings`` and of unreadable lines to ``quarantine``, both below ``out_path``."""
-    outputs = {"readings": recovered_readings, "quarantine": unreadable_lines}
-    write = batch_outputs_writer({k: (f"{out_path}/{k}", route) for k, route in outputs.items()}, prepare=_parsed)
+    """A writer of every reading to ``readings`` and of unreadable lines to ``quarantine``, both below ``out_path``.
+
+    Each micro-batch is read and parsed once, and each line that doesn't parse is searched for readings once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = _parsed(batch).persist()
+        # The quarantine comes first: it passes over the parsed lines once and so fills the cache.  The readings need
+        # two passes at the same time, each of which would parse the lines if they weren't kept yet.
+        tables = {
+            "quarantine": (f"{out_path}/quarantine", unreadable_lines),
+            "readings": (f"{out_path}/readings", lambda recovered: recovered_readings(parsed, recovered)),
+        }
+        try:
+            batch_outputs_writer(tables, prepare=recovered_lines)(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
